@@ -53,30 +53,30 @@ def scored_set(log: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _race_model() -> Window:
-    return Window.partitionBy("model", *RACE)
+def _race_model(race: list[str]) -> Window:
+    return Window.partitionBy("model", *race)
 
 
-def model_ranks(scored: DataFrame) -> DataFrame:
+def model_ranks(scored: DataFrame, race: list[str] = RACE, score: str = "proba") -> DataFrame:
     """Rank per race and model by score, ties sharing the best rank (0.9, 0.9, 0.1 -> 1, 1, 3)."""
-    w = _race_model().orderBy(F.col("proba").desc())
+    w = _race_model(race).orderBy(F.col(score).desc())
     return scored.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def score_ranks(scored: DataFrame, out: str = "rank_proba") -> DataFrame:
+def score_ranks(scored: DataFrame, out: str = "rank_proba", race: list[str] = RACE, score: str = "proba") -> DataFrame:
     """Unique rank per race and model by score, ties broken by car number."""
-    w = _race_model().orderBy(F.col("proba").desc(), F.col("driver_number").asc())
+    w = _race_model(race).orderBy(F.col(score).desc(), F.col("driver_number").asc())
     return scored.withColumn(out, F.row_number().over(w).cast("int"))
 
 
-def minmax_scores(scored: DataFrame, score: str = "proba", out: str = "scaled") -> DataFrame:
+def minmax_scores(scored: DataFrame, score: str = "proba", out: str = "scaled", race: list[str] = RACE) -> DataFrame:
     """``(s - min) / (max - min + 1e-9)`` within each race and model."""
-    w = _race_model()
+    w = _race_model(race)
     lo, hi = F.min(score).over(w), F.max(score).over(w)
     return scored.withColumn(out, (F.col(score) - lo) / (hi - lo + F.lit(MINMAX_EPS)))
 
 
-def top_k_picks(scored: DataFrame, k: int = 3) -> DataFrame:
+def top_k_picks(scored: DataFrame, k: int = 3, race: list[str] = RACE, score: str = "proba") -> DataFrame:
     """The ``k`` best-scored entrants of each race for each model (``pick`` = 1..k)."""
-    ranked = score_ranks(scored, "pick")
+    ranked = score_ranks(scored, "pick", race, score)
     return ranked.where(F.col("pick") <= k)
