@@ -24,9 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app: str = "pitwall", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the recommended settings, for tests and single-machine runs."""
+def local_session(app: str = "pitwall", cores: int | str = "*", shuffle_partitions: int = 8,
+                  checkpoint: str | None = None) -> SparkSession:
+    """A local session with the recommended settings, for tests and single-machine runs.
+
+    ``checkpoint`` names the shared folder for stored outputs and lineage cuts
+    when the environment does not already set ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -147,3 +147,8 @@ def select_result_columns(spark: SparkSession, results: DataFrame, out_path: str
         res = res.withColumnRenamed("Time", "RaceTime")
     replace_sessions(spark, res.select(*SK, *RESULT_COLUMNS), out_path, PROCESSED_RESULTS)
     return read_store(spark, out_path, PROCESSED_RESULTS)
+
+
+def replace_sessions_any(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """``replace_sessions`` for rows of any schema that carries the session key."""
+    replace_sessions(spark, rows, path, rows.schema)
