@@ -84,7 +84,7 @@ def session_driver_lookup(results: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_driver(laps: DataFrame, results: DataFrame) -> DataFrame:
+def harmonize_driver(laps: DataFrame, results: DataFrame, raw_laps: DataFrame | None = None) -> DataFrame:
     """Give every lap an ``Abbreviation``.
 
     A lap keeps its own ``Driver`` text unless its whole session lacks one; such
@@ -94,9 +94,11 @@ def harmonize_driver(laps: DataFrame, results: DataFrame) -> DataFrame:
 
     The per-session check is a tiny aggregate joined back, and the lookup is
     one row per race entrant, so both joins are small-side joins that adaptive
-    execution can broadcast when their measured size allows.
+    execution can broadcast when their measured size allows.  ``raw_laps``
+    (the same laps before de-duplication) can supply the per-session check, so
+    it reads the scan directly instead of the de-duplicated rows.
     """
-    has_driver = laps.groupBy(*SK).agg(
+    has_driver = (raw_laps if raw_laps is not None else laps).groupBy(*SK).agg(
         F.max(F.col("Driver").isNotNull()).alias("_session_has_driver")
     )
     tagged = laps.join(has_driver, SK, "left").withColumn("_car", car_number("DriverNumber"))
@@ -136,10 +138,24 @@ def _lap_seconds(laps: DataFrame) -> DataFrame:
     )
 
 
+# Lap columns the feature jobs read.
+FEATURE_LAP_COLUMNS = (
+    "Driver", "DriverNumber", "LapNumber", "LapTime", "Deleted", "IsPersonalBest", "Compound", "Stint",
+    "Sector1Time", "Sector2Time", "Sector3Time", "SpeedST", "SpeedFL", "SpeedI1", "SpeedI2",
+)
+
+
 def session_laps(laps: DataFrame, results: DataFrame, session: str) -> DataFrame:
-    """Distinct laps of one session type with driver identity, seconds and deletion flag."""
-    one = distinct_laps(laps.where(F.col("session") == session))
-    return _lap_seconds(harmonize_driver(one, results))
+    """Distinct laps of one session type with driver identity, seconds and deletion flag.
+
+    Only the feature columns are kept before de-duplicating: repeated laps are
+    exact copies, so a key-only ``distinct`` over the pruned columns drops the
+    same rows as de-duplicating whole rows, with a hash aggregate and a
+    narrower shuffle.
+    """
+    one = laps.where(F.col("session") == session)
+    cols = SK + [c for c in FEATURE_LAP_COLUMNS if c in laps.columns]
+    return _lap_seconds(harmonize_driver(one.select(*cols).distinct(), results, raw_laps=one))
 
 
 def valid_quali_laps(quali_laps: DataFrame) -> DataFrame:
