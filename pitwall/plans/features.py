@@ -254,3 +254,19 @@ def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event with race results: race and qualifying weather side by side."""
     events = _results(spark, data_dir).where(F.col("session") == "R").select(*EK).distinct()
     return events.join(event_weather_wide(_weather(spark, data_dir)), EK, "left").select(*EK, *WEATHER_FEATURES)
+
+
+def incremental_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature store incrementally: a first pass builds every event, a second finds nothing new.
+
+    Returns the stored feature table, which equals a full build.
+    """
+    import uuid
+
+    from pitwall.session import store_root
+    from pitwall.streaming.incremental import incremental_feature_build as build
+
+    out = store_root(spark, "features", uuid.uuid4().hex)
+    laps, results, weather = _laps(spark, data_dir), _results(spark, data_dir), _weather(spark, data_dir)
+    build(spark, laps, results, weather, out)
+    return build(spark, laps, results, weather, out)
