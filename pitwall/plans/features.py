@@ -144,9 +144,15 @@ def attach_session_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed laps with abbreviations from the same session's results."""
     from pitwall.sources.landing import LAP_COLUMNS
 
+    import uuid
+
+    from pitwall.session import store_root
+
     laps = _laps(spark, data_dir).select(*SK, *LAP_COLUMNS)
-    out = lp.attach_session_driver(laps, _results(spark, data_dir))
-    return out.select(*SK, "DriverNumber", "LapNumber", "Abbreviation")
+    out = lp.attach_session_driver(laps, _results(spark, data_dir)).select(*SK, "DriverNumber", "LapNumber", "Abbreviation")
+    report = store_root(spark, "reports", uuid.uuid4().hex, "laps_without_driver")
+    lp.unmatched_lap_counts(out).write.mode("overwrite").parquet(report)
+    return out
 
 
 def valid_quali_laps(spark: SparkSession, data_dir: str) -> DataFrame:
