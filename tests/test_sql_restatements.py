@@ -1,4 +1,8 @@
-"""Every job with a DuckDB restatement returns the same rows as the SQL, at sf0.01."""
+"""Every job with a DuckDB restatement returns the same rows as the SQL.
+
+Checked at sf0.01 and on the odd-rows copy of the tables (nulls, repeated rows
+and repeated keys), which sits beside the scale folders.
+"""
 
 import os
 
@@ -8,11 +12,15 @@ from pitwall.plans.sql import reference_sql
 from sqlcheck import compare, duck, job
 
 CASES = sorted(reference_sql().items())
+FOLDERS = ("sf0.01", "odd")
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, data_root, name, sql):
-    data_dir = os.path.join(data_root, "sf0.01")
+def test_job_matches_sql(spark, data_root, folder, name, sql):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
     got = job(name)(spark, data_dir).toPandas()
     want = duck(data_dir, sql)
     assert compare(got, want) == []
