@@ -334,7 +334,17 @@ def load_models(spark: SparkSession, root: str, only: list[str] | None = None) -
         entries = [(n, p) for n, p in entries if n in set(only)]
     if not entries:
         raise FileNotFoundError(f"no stored models under {root}")
-    return {n: PipelineModel.load(p) for n, p in entries}
+    return {n: _load(p) for n, p in entries}
+
+
+# Stored models already loaded in this process, by path (stored runs are never rewritten).
+_LOADED: dict[str, PipelineModel] = {}
+
+
+def _load(path: str) -> PipelineModel:
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def load_preprocessing(spark: SparkSession, run: TrainedRun) -> tuple[Preprocessing, dict]:
