@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import car_number, duration_to_seconds, seconds_to_duration
-from pitwall.operators.laps import attach_session_driver, distinct_laps
+from pitwall.operators.laps import attach_session_driver
 from pitwall.sources.schemas import SESSION_KEY
 
 SK = list(SESSION_KEY)
@@ -41,7 +41,9 @@ def fill_group_median(df: DataFrame, cols: list[str], group: list[str], session:
 
 def impute_lap_times(laps: DataFrame) -> DataFrame:
     """Lap seconds filled from the car's session median, else the session median."""
-    distinct = distinct_laps(laps).select(
+    # Repeated laps are exact copies, so de-duplicating the pruned columns (which
+    # include the lap key) drops the same rows with a narrower shuffle.
+    distinct = laps.select(*SK, "DriverNumber", "LapNumber", "LapTime").distinct().select(
         *SK, "DriverNumber", "LapNumber",
         duration_to_seconds("LapTime").alias("lap_time_s"),
         car_number("DriverNumber").alias("_car"),
@@ -61,7 +63,8 @@ def impute_results(results: DataFrame) -> DataFrame:
 
 def impute_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Laps with a driver from the same session's results, durations and numbers filled."""
-    attached = attach_session_driver(distinct_laps(laps).drop("Driver"), results)
+    pruned = laps.select(*SK, "DriverNumber", *LAP_DURATIONS, *[c for c in LAP_NUMERICS if c != "LapNumber"], "LapNumber")
+    attached = attach_session_driver(pruned.distinct(), results)
     parsed = attached.select(
         *SK, "DriverNumber", "Abbreviation",
         *[duration_to_seconds(c).alias(s) for c, s in LAP_DURATIONS.items()],

@@ -286,19 +286,47 @@ def train_models_to(spark: SparkSession, table: DataFrame, catalog: DataFrame, r
     return spark.read.parquet(os.path.join(root, "val_metrics")).select("model", *mt.METRIC_COLUMNS, "rank")
 
 
+# Bumped whenever training changes what a stored run contains.
+RUN_FORMAT = "2"
+
+
+def run_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identity of a training run: data folder, its input files, the catalog rows and the run format."""
+    import hashlib
+
+    parts = [RUN_FORMAT, os.path.abspath(data_dir)]
+    for t in ("lap_times", "session_results", "weather_samples", "model_catalog"):
+        parts += sorted(read_table(spark, data_dir, t, check=False).inputFiles())
+    catalog = read_table(spark, data_dir, "model_catalog").orderBy("model").collect()
+    parts += [repr(r.asDict(recursive=True)) for r in catalog]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def _complete(spark: SparkSession, root: str) -> bool:
+    try:
+        spark.read.parquet(os.path.join(root, "leaderboard")).schema
+        return True
+    except Exception:
+        return False
+
+
 def trained_run(spark: SparkSession, data_dir: str) -> TrainedRun:
-    """Train once per data folder and session, storing under the shared checkpoint folder."""
+    """The stored training run of a data folder, trained on first use.
+
+    Runs live under the shared checkpoint folder, keyed by ``run_fingerprint``;
+    a run whose last output (the leaderboard) exists is reused, so every model
+    job over the same inputs scores the same stored models.
+    """
     key = (os.path.abspath(data_dir), store_root(spark))
     if key not in _RUNS:
-        import uuid
-
-        root = store_root(spark, "runs", uuid.uuid4().hex)
-        table = training_table(
-            read_table(spark, data_dir, "lap_times"),
-            read_table(spark, data_dir, "session_results"),
-            read_table(spark, data_dir, "weather_samples"),
-        )
-        train_models_to(spark, table, read_table(spark, data_dir, "model_catalog"), root)
+        root = store_root(spark, "runs", run_fingerprint(spark, data_dir))
+        if not _complete(spark, root):
+            table = training_table(
+                read_table(spark, data_dir, "lap_times"),
+                read_table(spark, data_dir, "session_results"),
+                read_table(spark, data_dir, "weather_samples"),
+            )
+            train_models_to(spark, table, read_table(spark, data_dir, "model_catalog"), root)
         _RUNS[key] = TrainedRun(root)
     return _RUNS[key]
 

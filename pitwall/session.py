@@ -53,6 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+# Optional session setting naming the folder for stored outputs; by default they
+# go under the shared checkpoint folder.
+STORE_DIR_CONF = "pitwall.store.dir"
+
+
 def store_root(spark: SparkSession, *parts: str) -> str:
-    """A folder for stored outputs under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "pitwall", *parts)
+    """A folder for stored outputs: ``pitwall.store.dir``, else ``<spark.checkpoint.dir>/pitwall``."""
+    checkpoint_dir(spark)
+    base = spark.conf.get(STORE_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "pitwall")
+    return os.path.join(base, *parts)
