@@ -20,6 +20,15 @@ RESULT_COLUMNS = (
 LEAKAGE_COLUMNS = ("finish_pos", "pos_gain", "points", "laps_completed", "race_gap_s")
 
 
+def pre_race_guard(columns: list[str]) -> tuple[str, ...]:
+    """A stricter guard for models scored before the race: the outcome columns plus
+    everything only known after it (status, race-lap features, race weather)."""
+    from pitwall.operators.lap_features import RACE_FEATURES
+
+    after = set(LEAKAGE_COLUMNS) | {"status"} | set(RACE_FEATURES)
+    return tuple(c for c in columns if c in after or c.startswith("wx_r_"))
+
+
 def race_rows(results: DataFrame) -> DataFrame:
     """Race results, exact repeated rows counted once."""
     return results.where(F.col("session") == "R").dropDuplicates()
@@ -106,3 +115,11 @@ def drop_leakage(labelled: DataFrame, guard: tuple[str, ...] = LEAKAGE_COLUMNS,
     if missing:
         raise ValueError(f"leakage guard would drop the group columns {missing}")
     return labelled.select(*kept)
+
+
+def union_events(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-event tables whose columns differ, filling absent columns with NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

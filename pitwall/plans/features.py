@@ -276,3 +276,11 @@ def incremental_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     laps, results, weather = _laps(spark, data_dir), _results(spark, data_dir), _weather(spark, data_dir)
     build(spark, laps, results, weather, out)
     return build(spark, laps, results, weather, out)
+
+
+def write_feature_table(table: DataFrame, path: str, csv_path: str | None = None) -> None:
+    """Store the feature table partitioned by series and year (one write serves every event),
+    optionally also as one CSV export."""
+    table.repartition("series_id", "year").write.mode("overwrite").partitionBy("series_id", "year").parquet(path)
+    if csv_path:
+        table.write.mode("overwrite").option("header", "true").csv(csv_path)

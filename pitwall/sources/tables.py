@@ -63,3 +63,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
 def scan_session_tables(spark: SparkSession, data_dir: str, name: str = "lap_times") -> DataFrame:
     """Raw session rows exactly as stored, under the declared schema (no trimming or parsing)."""
     return read_table(spark, data_dir, name, check=True)
+
+
+def read_flat_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A flat table such as a stored training table or a qualifying sheet.
+
+    Parquet keeps its stored types; CSV is read with a header and inferred types.
+    """
+    if fmt == "csv":
+        return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return spark.read.format(fmt).load(path)
