@@ -36,17 +36,6 @@ def pace_aggs(prefix: str, x: str = "lap_time_s") -> dict[str, Column]:
     }
 
 
-def _race_pace_aggs() -> dict[str, Column]:
-    a = pace_aggs("race")
-    return {
-        "race_best_lap_s": a["race_best_lap_s"],
-        "race_median_pace_s": a["race_median_pace_s"],
-        "race_pace_std_s": a["race_pace_std_s"],
-        "race_p95_s": a["race_p95_s"],
-        "race_top3_mean_s": a["race_top3_mean_s"],
-    }
-
-
 def speed_aggs(prefix: str) -> dict[str, Column]:
     return {f"{prefix}_max_speed_{s}": F.max(c) for c, s in SPEED_TRAPS}
 
@@ -137,7 +126,7 @@ def race_features(race_laps: DataFrame) -> DataFrame:
     """The 22 race features per driver and race session."""
     aggs: dict[str, Column] = {}
     aggs.update(race_lap_stat_aggs())
-    aggs.update(_race_pace_aggs())
+    aggs.update(pace_aggs("race"))
     aggs.update(stint_aggs())
     aggs.update(first_last_compound_aggs())
     aggs.update(compound_count_aggs())
