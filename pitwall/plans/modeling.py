@@ -180,7 +180,7 @@ def predict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.select(*cols, *[f"proba_{m}" for m in names], "proba_ensemble", "rank_ensemble")
     target = run.path("predictions")
     out.write.mode("overwrite").partitionBy("series_id", "event_code").parquet(os.path.join(target, "by_event"))
-    stored = spark.read.parquet(os.path.join(target, "by_event")).select(*out.columns)
+    stored = spark.read.schema(out.schema).parquet(os.path.join(target, "by_event")).select(*out.columns)
     stored.where(F.col("rank_ensemble") <= 3).write.mode("overwrite").parquet(os.path.join(target, "top3_ensemble"))
     sc.top_k_picks(scores, 3, PREDICTION_RACE).write.mode("overwrite").parquet(os.path.join(target, "top3_by_model"))
     return stored

@@ -339,3 +339,14 @@ def test_no_python_evaluation_in_feature_plan(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert not math.isnan(0.0)
+
+
+def test_score_plans_stay_in_the_jvm(spark, data_root):
+    import os
+
+    from pitwall.plans import scoring
+
+    data = os.path.join(data_root, "sf0.001")
+    for job in (scoring.roc_auc, scoring.topk_hit_rate, scoring.ensemble_rrf, scoring.threshold_metrics):
+        plan = job(spark, data)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan
