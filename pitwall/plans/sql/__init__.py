@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_restatements() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in this folder."""
     out = {}
     for f in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):

@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from pitwall.plans.sql import reference_sql
+from pitwall.plans.sql import sql_restatements
 from sqlcheck import compare, duck, job
 
-CASES = sorted(reference_sql().items())
+CASES = sorted(sql_restatements().items())
 FOLDERS = ("sf0.01", "odd")
 
 
