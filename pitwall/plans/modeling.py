@@ -147,8 +147,13 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_ensemble_weights(spark: SparkSession, run: tr.TrainedRun, catalog: DataFrame) -> DataFrame:
-    """Weights from the stored validation top-1 hit rates of the enabled models."""
-    hits = spark.read.parquet(run.path("val_metrics")).select("model", "race_top1")
+    """Weights from the stored validation top-1 hit rates of the enabled models.
+
+    A model without a validation race that has a winner gets no hit rate, so its
+    raw weight is 1.0.
+    """
+    val = spark.read.parquet(run.path("val_scores"))
+    hits = mt.topk_hit_rate(val, tr.EVENT_RACE).where(F.col("n_races") > 0).select("model", "race_top1")
     return ens.ensemble_weights(catalog.where(F.col("enabled")), hits)
 
 
