@@ -8,11 +8,14 @@ aggregate together (the window's partitioning satisfies the aggregate's).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import duration_to_seconds, flag_to_bool
-from pitwall.operators.laps import DK, valid_quali_laps, valid_race_laps, with_best_lap_flag
+from pitwall.operators.laps import (
+    DK, QUALI_MAX_S, QUALI_MIN_S, fence_bounds, valid_quali_laps, valid_race_laps, with_best_lap_flag,
+)
+from pitwall.sources.schemas import EVENT_KEY
 
 # The five standard compounds, counted by exact upper-case text.
 STANDARD_COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
@@ -21,9 +24,14 @@ STANDARD_COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
 SPEED_TRAPS = (("SpeedST", "st"), ("SpeedFL", "fl"), ("SpeedI1", "i1"), ("SpeedI2", "i2"))
 
 
-def pace_aggs(prefix: str, x: str = "lap_time_s") -> dict[str, Column]:
+def _only(c: Column, cond: Column | None) -> Column:
+    """``c`` on rows meeting ``cond`` (NULL elsewhere, which aggregates skip)."""
+    return c if cond is None else F.when(cond, c)
+
+
+def pace_aggs(prefix: str, x: str = "lap_time_s", cond: Column | None = None) -> dict[str, Column]:
     """Best, median, sample std (0 for one lap), interpolated p95 and mean of the 3 fastest."""
-    v = F.col(x)
+    v = _only(F.col(x), cond)
     n = F.count(v)
     fastest = F.slice(F.array_sort(F.collect_list(v)), 1, 3)
     top3_sum = F.aggregate(fastest, F.lit(0.0), lambda acc, e: acc + e)
@@ -36,45 +44,51 @@ def pace_aggs(prefix: str, x: str = "lap_time_s") -> dict[str, Column]:
     }
 
 
-def speed_aggs(prefix: str) -> dict[str, Column]:
-    return {f"{prefix}_max_speed_{s}": F.max(c) for c, s in SPEED_TRAPS}
+def speed_aggs(prefix: str, cond: Column | None = None) -> dict[str, Column]:
+    return {f"{prefix}_max_speed_{s}": F.max(_only(F.col(c), cond)) for c, s in SPEED_TRAPS}
 
 
-def quali_lap_stat_aggs() -> dict[str, Column]:
+def quali_lap_stat_aggs(cond: Column | None = None) -> dict[str, Column]:
     """Valid lap count, personal-best rate, top speeds and distinct compounds."""
     pb = flag_to_bool("IsPersonalBest").cast("double")
-    out = {"q_laps": F.count(F.lit(1)), "q_pb_rate": F.avg(pb)}
-    out.update(speed_aggs("q"))
-    out["q_compounds_used"] = F.count_distinct(F.col("Compound"))
+    out = {"q_laps": F.count(_only(F.lit(1), cond)), "q_pb_rate": F.avg(_only(pb, cond))}
+    out.update(speed_aggs("q", cond))
+    # size(collect_set) rather than count_distinct: several distinct aggregates in
+    # one groupBy would make Spark expand the rows and shuffle them again.
+    out["q_compounds_used"] = F.size(F.collect_set(_only(F.col("Compound"), cond))).cast("long")
     return out
 
 
-def best_lap_compound_agg() -> Column:
+def best_lap_compound_agg(cond: Column | None = None) -> Column:
     """Compound of the driver's fastest lap with a compound, earliest such lap first.
 
     Needs ``is_best`` on the rows; slower laps never contribute.
     """
     eligible = F.col("is_best") & F.col("Compound").isNotNull()
+    if cond is not None:
+        eligible = eligible & cond
     return F.min_by(F.col("Compound"), F.when(eligible, F.struct("LapNumber", "Compound")))
 
 
-def race_lap_stat_aggs() -> dict[str, Column]:
+def race_lap_stat_aggs(cond: Column | None = None) -> dict[str, Column]:
     """Valid laps with a lap number, mean sector seconds and top speeds."""
-    out = {"race_laps": F.count("LapNumber")}
+    out = {"race_laps": F.count(_only(F.col("LapNumber"), cond))}
     for i in (1, 2, 3):
-        out[f"avg_sector{i}_s"] = F.avg(duration_to_seconds(f"Sector{i}Time"))
-    out.update(speed_aggs("race"))
+        out[f"avg_sector{i}_s"] = F.avg(_only(duration_to_seconds(f"Sector{i}Time"), cond))
+    out.update(speed_aggs("race", cond))
     return out
 
 
-def stint_aggs() -> dict[str, Column]:
-    stints = F.count_distinct(F.col("Stint"))
+def stint_aggs(cond: Column | None = None) -> dict[str, Column]:
+    stints = F.size(F.collect_set(_only(F.col("Stint"), cond))).cast("long")
     return {"stints": stints, "pit_stop_count": F.greatest(stints, F.lit(1)) - 1}
 
 
-def first_last_compound_aggs() -> dict[str, Column]:
+def first_last_compound_aggs(cond: Column | None = None) -> dict[str, Column]:
     """Compound of the first and last lap (by lap number) that has one."""
     has = F.col("Compound").isNotNull()
+    if cond is not None:
+        has = has & cond
     order = F.when(has, F.struct(F.col("LapNumber").isNull(), F.col("LapNumber"), F.col("Compound")))
     return {
         "first_compound": F.min_by(F.col("Compound"), order),
@@ -82,12 +96,11 @@ def first_last_compound_aggs() -> dict[str, Column]:
     }
 
 
-def compound_count_aggs() -> dict[str, Column]:
+def compound_count_aggs(cond: Column | None = None) -> dict[str, Column]:
     """Laps per standard compound; NULL for all five when no lap has a compound."""
-    any_known = F.count("Compound") > 0
-    return {
-        f"laps_{c}": F.when(any_known, F.count_if(F.col("Compound") == c)) for c in STANDARD_COMPOUNDS
-    }
+    any_known = F.count(_only(F.col("Compound"), cond)) > 0
+    hit = (lambda c: F.col("Compound") == c) if cond is None else (lambda c: (F.col("Compound") == c) & cond)
+    return {f"laps_{c}": F.when(any_known, F.count_if(hit(c))) for c in STANDARD_COMPOUNDS}
 
 
 def _agg(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
@@ -142,3 +155,61 @@ def race_feature_family(race_laps: DataFrame, aggs: dict[str, Column]) -> DataFr
 def quali_feature_family(quali_laps: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     """One qualifying feature family on its own (same rows as ``quali_features``)."""
     return _agg(valid_quali_with_driver(quali_laps), aggs)
+
+
+def race_aggs(cond: Column | None = None) -> dict[str, Column]:
+    """All 22 race feature aggregates over rows meeting ``cond``."""
+    aggs: dict[str, Column] = {}
+    aggs.update(race_lap_stat_aggs(cond))
+    aggs.update(pace_aggs("race", cond=cond))
+    aggs.update(stint_aggs(cond))
+    aggs.update(first_last_compound_aggs(cond))
+    aggs.update(compound_count_aggs(cond))
+    return aggs
+
+
+def quali_aggs(cond: Column | None = None) -> dict[str, Column]:
+    """All 13 qualifying feature aggregates over rows meeting ``cond``."""
+    aggs = dict(quali_lap_stat_aggs(cond))
+    aggs.update(pace_aggs("q", cond=cond))
+    aggs["q_best_compound"] = best_lap_compound_agg(cond)
+    return aggs
+
+
+def event_driver_features(laps: DataFrame) -> DataFrame:
+    """Race and qualifying features per (event, driver) in one pass over both sessions.
+
+    ``laps`` holds the distinct Q and R laps with driver identity, seconds and
+    deletion flag.  One window partitioned by (event, driver) gives the race
+    fences (from race laps only) and the fastest valid qualifying lap; one
+    aggregate on the same partitioning computes both feature sets with
+    session-conditional expressions.  So the laps are scanned once and shuffled
+    once for all features, and the result joins to race results directly.
+    Features of a session type where the driver has no valid lap are NULL.
+    """
+    edk = list(EVENT_KEY) + ["Abbreviation"]
+    w = Window.partitionBy(*edk)
+    x = F.col("lap_time_s")
+    is_race, is_quali = F.col("session") == "R", F.col("session") == "Q"
+    lo, hi = fence_bounds(F.when(is_race, x), w)
+    valid_race = is_race & ~F.col("deleted") & (x >= lo) & (x <= hi)
+    valid_quali = is_quali & ~F.col("deleted") & x.between(QUALI_MIN_S, QUALI_MAX_S)
+    fastest = F.min(F.when(valid_quali, x)).over(w)
+    rows = (
+        laps.where(F.col("Abbreviation").isNotNull())
+        .withColumn("_vr", valid_race)
+        .withColumn("_vq", valid_quali)
+        .withColumn("is_best", F.col("_vq") & (x == fastest))
+        .where(F.col("_vr") | F.col("_vq"))
+    )
+    vr, vq = F.col("_vr"), F.col("_vq")
+    race, quali = race_aggs(vr), quali_aggs(vq)
+    out = rows.groupBy(*edk).agg(
+        F.count_if(vr).alias("_nr"), F.count_if(vq).alias("_nq"),
+        *[e.alias(n) for n, e in race.items()], *[e.alias(n) for n, e in quali.items()],
+    )
+    return out.select(
+        *edk,
+        *[F.when(F.col("_nr") > 0, F.col(c)).alias(c) for c in RACE_FEATURES],
+        *[F.when(F.col("_nq") > 0, F.col(c)).alias(c) for c in QUALI_FEATURES],
+    )

@@ -140,6 +140,13 @@ FEATURE_LAP_COLUMNS = (
 )
 
 
+def qualifying_and_race_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """Distinct Q and R laps with driver identity, seconds and deletion flag, in one scan."""
+    both = laps.where(F.col("session").isin("Q", "R"))
+    cols = SK + [c for c in FEATURE_LAP_COLUMNS if c in laps.columns]
+    return _lap_seconds(harmonize_driver(both.select(*cols).distinct(), results, raw_laps=both))
+
+
 def session_laps(laps: DataFrame, results: DataFrame, session: str) -> DataFrame:
     """Distinct laps of one session type with driver identity, seconds and deletion flag.
 
@@ -166,16 +173,12 @@ def with_best_lap_flag(valid_laps: DataFrame) -> DataFrame:
     return valid_laps.withColumn("is_best", F.col("lap_time_s") == F.min("lap_time_s").over(w))
 
 
-def race_fences(race_laps: DataFrame) -> DataFrame:
-    """Per-driver lap-time fences from all timed laps, deleted ones included.
+def fence_bounds(x: Column, w: Window) -> tuple[Column, Column]:
+    """Lower and upper lap-time fences of ``x`` over window ``w`` (NULL values skipped).
 
-    With at least three timed laps the fences are the interpolated quartiles
-    widened by 1.5 IQR, clipped to [40, 240]; with fewer, [40, 240].  The
-    quartiles are window aggregates over the driver's session laps, a group whose
-    size is bounded by the race length.
+    With at least three timed laps: the interpolated quartiles widened by 1.5
+    IQR, clipped to [40, 240]; with fewer, [40, 240].
     """
-    w = Window.partitionBy(*DK)
-    x = F.col("lap_time_s")
     quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).over(w)
     timed = F.count(x).over(w)
     q1, q3 = quartiles.getItem(0), quartiles.getItem(1)
@@ -183,6 +186,16 @@ def race_fences(race_laps: DataFrame) -> DataFrame:
     enough = timed >= RACE_MIN_LAPS_FOR_FENCES
     lo = F.when(enough, F.greatest(F.lit(RACE_MIN_S), q1 - F.lit(IQR_K) * iqr)).otherwise(F.lit(RACE_MIN_S))
     hi = F.when(enough, F.least(F.lit(RACE_MAX_S), q3 + F.lit(IQR_K) * iqr)).otherwise(F.lit(RACE_MAX_S))
+    return lo, hi
+
+
+def race_fences(race_laps: DataFrame) -> DataFrame:
+    """Per-driver lap-time fences from all timed laps, deleted ones included.
+
+    The quartiles are window aggregates over the driver's session laps, a group
+    whose size is bounded by the race length.
+    """
+    lo, hi = fence_bounds(F.col("lap_time_s"), Window.partitionBy(*DK))
     return race_laps.withColumn("fence_lo", lo).withColumn("fence_hi", hi)
 
 

@@ -55,13 +55,8 @@ def event_weather_wide(weather: DataFrame) -> DataFrame:
 def build_feature_table(laps: DataFrame, results: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per race result with its race, qualifying and weather features (102 columns + series)."""
     standard = rs.standardize_results(rs.race_rows(results))
-    race = lf.race_features(lp.session_laps(laps, results, "R")).drop("session")
-    quali = lf.quali_features(lp.session_laps(laps, results, "Q")).drop("session")
-    joined = (
-        standard.join(race, EK + ["Abbreviation"], "left")
-        .join(quali, EK + ["Abbreviation"], "left")
-        .join(event_weather_wide(weather), EK, "left")
-    )
+    drivers = lf.event_driver_features(lp.qualifying_and_race_laps(laps, results))
+    joined = standard.join(drivers, EK + ["Abbreviation"], "left").join(event_weather_wide(weather), EK, "left")
     return rs.with_event_code(joined).select(*FEATURE_TABLE_COLUMNS)
 
 
