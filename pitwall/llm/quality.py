@@ -130,7 +130,7 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS)
             rows = text_features(batch.column("text"))
             yield pa.record_batch({"label": batch.column("label"), "x": pa.array(list(rows), pa.list_(pa.float64()))})
 
-    sample = labelled_sample(documents, labels, "quality", limit)
+    sample = labelled_sample(documents.select("doc_id", "text"), labels, "quality", limit)
     table = sample.mapInArrow(features, "label int, x array<double>").toArrow()
     x = np.array(table.column("x").to_pylist(), float).reshape(-1, len(FEATURES))
     y = table.column("label").to_numpy()

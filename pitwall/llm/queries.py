@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import quality
-from pitwall.llm.tables import id_remainder, read
+from pitwall.llm import decontaminate, language, packing, quality, toxicity
+from pitwall.llm.tables import id_remainder, read, stored
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +20,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality.CUT_SCORE).cast("int").alias("predicted"),
     )
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; languages of a fifth of the ids are held out of the training."""
+    documents = read(spark, data_dir, "documents")
+    held_out = id_remainder("doc_id", 5) == 0
+    trees = language.shared(documents, language.train(documents.where(~held_out)))
+    return language.identify(documents, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; labels of a quarter of the ids are held out of the examples."""
+    held_out = id_remainder("doc_id", 4) == 2
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    return toxicity.rate(read(spark, data_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.CUT_SCORE).cast("int").alias("predicted"), "evidence",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark windows, and which items they come from."""
+    marked = decontaminate.find_benchmark(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), keep=["doc_id"])
+    found = F.col(decontaminate.FOUND)
+    return marked.select(
+        "doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
+        F.size(found["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(found["items"], ",").cast("binary"), 256).alias("items_sha256"),
+        decontaminate.is_contaminated().alias("contaminated"), found["passages"].alias("passages"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    cut = stored(packing.pieces(read(spark, data_dir, "documents"), path))
+    return packing.pack(cut, cut.count())

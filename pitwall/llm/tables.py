@@ -31,8 +31,8 @@ def id_remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("null")).cast("binary")) % divisor
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(doc_id, text, label) of at most ``limit`` labelled ids, chosen by a hash of the id.
+def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """The rows of at most ``limit`` labelled ids, chosen by a hash of the id, with their ``label``.
 
     The choice does not depend on row order or on the number of partitions.
     Only ids and labels are ranked and broadcast, never texts.
@@ -42,4 +42,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return rows.join(F.broadcast(chosen), "doc_id")
