@@ -7,9 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, language, packing, quality, toxicity
+from pitwall.llm import (
+    decontaminate,
+    html_text,
+    language,
+    near_dedup,
+    packing,
+    quality,
+    reply_trees,
+    topk,
+    toxicity,
+    url_filter,
+)
 from pitwall.llm.tables import id_remainder, read, stored
 
+URL_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document; labels of a quarter of the ids are held out of the fit."""
@@ -58,3 +77,42 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     cut = stored(packing.pieces(read(spark, data_dir, "documents"), path))
     return packing.pack(cut, cut.count())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that every document belongs to, and the one kept of each."""
+    return near_dedup.duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return topk.top_k(topk.quantised(vectors), F.col("id") % 50 == 0, 5)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = html_text.main_text(read(spark, data_dir, "pages"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by URL rules and link trust."""
+    return url_filter.judge(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations of a turn table hold, read back from the format.
+
+    ``turns`` has columns conv_id, turn, role and text.
+    """
+    formatted = reply_trees.conversations(reply_trees.chained(turns))
+    read_back = formatted.select("conv_id", "formatted", reply_trees.turns_of(F.col("formatted")).alias("turns"))
+    line = F.lit("\n")
+    whole = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line)))
+    loss = F.concat_ws("", reply_trees.learned(F.col("turns")))
+    return read_back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
