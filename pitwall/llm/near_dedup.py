@@ -179,7 +179,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     Documents whose shingle sets have a Jaccard similarity of 0.75 or more are
     linked; ``component_id`` is the smallest id reachable over links and is kept.
     Documents without words, or without an id, are linked with nothing and kept.
-    Rows that repeat an id each get a row.
+    Rows that repeat an id each get a row; links of one hold for all of them.
     """
     sketch = stored(sketches(documents))
     classes = sketch.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -211,8 +211,11 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates: one of each group stays, with all columns.
 
-    Of rows that repeat an id with the same text, one stays.
+    Of rows that repeat both id and text one stays; documents without an id all stay.
     """
-    gone = duplicate_groups(documents).where(~F.col("kept")).select("doc_id").distinct()
-    rest = documents.join(stored(gone), "doc_id", "left_anti")
-    return rest.select(documents.columns)
+    ids = duplicate_groups(documents).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    ids = stored(ids.where("NOT kept OR rows > 1"))
+    repeated = ids.where("kept").select("doc_id")
+    once = documents.join(ids.select("doc_id"), "doc_id", "left_anti")
+    again = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(documents.columns).unionByName(again.select(documents.columns))

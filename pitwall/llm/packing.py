@@ -8,17 +8,18 @@ fits in constant time.  When all are open and none fits, the fullest closes.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -27,62 +28,87 @@ SEPARATOR = 0
 OPEN_SEQUENCES = 512
 PIECES_PER_TASK = 100_000
 
-_LONG_SPACE = re.compile(r"\s\s")
-_CHUNK_EDGE = re.compile(r"(?<=\S)(?= \S)")
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-# Chunks of text whose ids a worker remembers.
+# Words whose ids a worker remembers.
 _REMEMBERED = 1_000_000
 
 
 class CachedTokenizer:
-    """Token ids of whole texts, remembering the ids of space-separated chunks.
+    """Token ids of whole texts under a byte-level BPE vocabulary, remembering the ids of words.
 
-    The vocabulary's splitter always cuts before a single space between two
-    visible characters, so a text's ids are those of its chunks in a row.
+    The vocabulary's splitter always cuts before a single space, and between
+    letters and punctuation.  So the ids of a text are those of its
+    space-separated words in a row, each with the space before it, and a word of
+    letters with punctuation behind needs no search for further cuts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.unsplit = Tokenizer.from_file(path)
+        self.unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.start = np.zeros(_REMEMBERED + 1, np.int64)
+        self.start = np.zeros(_REMEMBERED, np.int64)
         self.used = 0
 
-    def learn(self, chunks: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        for chunk, found in zip(chunks, encoded, strict=True):
-            ids = found.ids
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            if len(self.place) + 2 > len(self.start):
-                self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-            self.ids[self.used: self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.place[chunk] = len(self.place)
-            self.start[len(self.place)] = self.used
+    def _add(self, words: list[str], found: Encoding, owner: np.ndarray) -> None:
+        """Remember words; ``owner`` maps the encoded parts to them."""
+        ids = np.array(found.ids, np.uint32)
+        sizes = np.bincount(owner[np.array(found.word_ids, np.int64)], minlength=len(words))
+        first, self.used = self.used, self.used + len(ids)
+        if self.used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[first: self.used] = ids
+        known = len(self.place)
+        if known + len(words) >= len(self.start):
+            self.start = np.concatenate([self.start, np.zeros(max(len(self.start), len(words)), np.int64)])
+        self.start[known + 1: known + 1 + len(words)] = first + np.cumsum(sizes)
+        self.place.update(zip(words, range(known, known + len(words)), strict=True))
+
+    def learn(self, words: set[str]) -> None:
+        plain, parts, owner, other = [], [], [], []
+        for word in words:
+            letters = word.rstrip(_PUNCTUATION)
+            if not letters.isalpha():
+                other.append(word)
+                continue
+            owner.append(len(plain))
+            parts.append(" " + letters)
+            if letters != word:
+                owner.append(len(plain))
+                parts.append(word[len(letters):])
+            plain.append(word)
+        if plain:
+            self._add(plain, self.unsplit.encode(parts, is_pretokenized=True, add_special_tokens=False), np.array(owner))
+        if other:
+            spaced = [" " + x for x in other]
+            found = self.tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
+            self._add(other, found, np.arange(len(other)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        if any(x in text for x in self.special):
+        first, *words = text.split(" ")
+        ids = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.uint32)
+        if not words:
+            return ids
+        # Runs of spaces and control strings of the vocabulary reach over words.
+        if "  " in text or any(x in text for x in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if _LONG_SPACE.search(text):
-            chunks = _CHUNK_EDGE.split(text)
-        else:
-            chunks = text.split(" ")
-            chunks = [chunks[0], *map(" ".__add__, chunks[1:])]
-        if len(self.place) > _REMEMBERED:
-            self.clear()
-        unknown = {x for x in chunks if x not in self.place}
-        if unknown:
-            self.learn(sorted(unknown))
-        place = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
-        start, length = self.start[place], self.start[place + 1] - self.start[place]
+        place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        if place.min() < 0:
+            if len(self.place) > _REMEMBERED:
+                self.clear()
+            self.learn({x for x in words if x not in self.place})
+            place = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        start = self.start[place]
+        length = self.start[place + 1] - start
         ends = np.cumsum(length)
-        return self.ids[np.arange(ends[-1]) + np.repeat(start - ends + length, length)]
+        return np.concatenate([ids, self.ids[np.arange(ends[-1]) + np.repeat(start - ends + length, length)]])
 
 
 @lru_cache(maxsize=1)
