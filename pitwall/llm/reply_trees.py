@@ -34,6 +34,7 @@ def chained(turns: DataFrame) -> DataFrame:
 
     Each turn replies to the one before it, so a conversation is one branch.
     Rows that repeat a turn number follow each other, ordered by role and text.
+    Rows without a conv_id belong to no conversation and drop out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order).cast("long")

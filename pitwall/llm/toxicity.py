@@ -121,7 +121,7 @@ class BlockMaxIndex:
         self.ids, self.toxic = ids[order], toxic[order].astype(float)
         vectors = vectors[order]
         self.blocks = np.arange(0, len(vectors), block)
-        self.ends = np.append(self.blocks[1:], len(vectors))
+        self.ends = np.minimum(self.blocks + block, len(vectors))
         # Postings by block: (terms present, their weights); and the largest weight per (block, term).
         self.largest = np.maximum.reduceat(vectors, self.blocks, axis=0) if len(vectors) else vectors
         self.postings = []
