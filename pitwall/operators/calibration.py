@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +123,15 @@ def apply_platt(scored: DataFrame, params: dict[str, tuple[int, float, float]],
     return scored.withColumn(score, F.when(a.isNotNull(), cal).otherwise(F.col(score)))
 
 
+def isotonic_model(scored: DataFrame, score: str = "proba") -> IsotonicRegressionModel:
+    """Non-decreasing calibration of one model's scores; it writes column ``calibrated``."""
+    points = score_counts(scored.withColumn("_all", F.lit(1)), "_all", score)
+    points = points.select(F.col("f").alias(score), (F.col("n1") + F.col("n0")).alias("n"),
+                           (F.col("n1") / (F.col("n1") + F.col("n0"))).alias("label"))
+    return IsotonicRegression(featuresCol=score, labelCol="label", weightCol="n", isotonic=True,
+                              predictionCol="calibrated").fit(points)
+
+
 def fit_isotonic(scored: DataFrame, groups: list[str], group: str = "model", score: str = "proba") -> DataFrame:
     """Per group and distinct score: row count and the fitted non-decreasing calibrated value.
 

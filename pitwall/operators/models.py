@@ -15,6 +15,15 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 SEED = 42
 MAX_TREE_DEPTH = 30
 
+# The models that can be trained, with their families.
+MODEL_FAMILIES = {
+    "xgboost": "boosted_trees",
+    "catboost": "boosted_trees",
+    "lightgbm": "boosted_trees",
+    "random_forest": "random_forest",
+    "logistic_regression": "logistic_regression",
+}
+
 
 def _num(params: dict[str, str | None], *names: str, default=None):
     for n in names:

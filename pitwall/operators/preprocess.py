@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,11 +98,11 @@ def numeric_view(df: DataFrame, roles: FeatureRoles) -> DataFrame:
 def exact_medians(df: DataFrame, cols: list[str], accuracy: int = MEDIAN_SKETCH_ACCURACY) -> dict[str, float]:
     """Exact median (mean of the middle two for even counts) of each column's non-null values.
 
-    Two passes over the data instead of holding a column in one task: a
-    quantile sketch brackets each median within a rank window of about
-    ``4n / accuracy`` values, then one aggregate counts the values below the
-    bracket and collects those inside it, from which the middle values are
-    read exactly.  Columns with no value are absent from the result.
+    A quantile sketch brackets each median within a rank window of about
+    ``4n / accuracy`` values.  A second pass counts the rows below the bracket
+    and each distinct value inside it, and running counts give the middle
+    values, so tied values are one row however many there are.  Columns with no
+    value are absent from the result.
     """
     if not cols:
         return {}
@@ -112,29 +112,32 @@ def exact_medians(df: DataFrame, cols: list[str], accuracy: int = MEDIAN_SKETCH_
         *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
         *[F.percentile_approx(F.col(c), qs, accuracy).alias(f"b{i}") for i, c in enumerate(cols)],
     ).first()
-    present = [(i, c) for i, c in enumerate(cols) if first[f"n{i}"] > 0]
+    present = [i for i in range(len(cols)) if first[f"n{i}"] > 0]
     if not present:
         return {}
-    aggs = []
-    for i, c in present:
-        lo, hi = first[f"b{i}"]
-        x = F.col(c)
-        aggs.append(F.count_if(x < F.lit(lo)).alias(f"below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when(x.between(lo, hi), x))).alias(f"in{i}"))
-    second = df.agg(*aggs).first()
-    out: dict[str, float] = {}
-    fallback = []
-    for i, c in present:
-        n, below, inside = first[f"n{i}"], second[f"below{i}"], second[f"in{i}"]
-        k1, k2 = (n - 1) // 2, n // 2
-        if below <= k1 and k2 - below < len(inside):
-            out[c] = (inside[k1 - below] + inside[k2 - below]) / 2.0
-        else:
-            fallback.append(c)
-    if fallback:
-        row = df.agg(*[F.median(c).alias(c) for c in fallback]).first()
-        out.update({c: row[c] for c in fallback})
-    return out
+    # Values below the bracket collapse to one row per column, which sorts before the others.
+    values = F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("i"), F.lit((first[f"n{i}"] - 1) // 2).alias("k1"), F.lit(first[f"n{i}"] // 2).alias("k2"),
+            (F.col(cols[i]) >= first[f"b{i}"][0]).alias("inside"),
+            F.when(F.col(cols[i]) >= first[f"b{i}"][0], F.col(cols[i])).alias("x"),
+        )
+        for i in present
+    ]))
+    highest = F.create_map(*[x for i in present for x in (F.lit(i), F.lit(first[f"b{i}"][1]))])
+    counts = (
+        df.select(values.alias("v")).select("v.*").where(F.col("inside").isNotNull())
+        .where(~F.col("inside") | (F.col("x") <= highest[F.col("i")]))
+        .groupBy("i", "k1", "k2", "inside", "x").agg(F.count(F.lit(1)).alias("n"))
+    )
+    upto = F.sum("n").over(Window.partitionBy("i").orderBy("inside", "x"))
+    ranked = counts.select("i", "k1", "k2", "x", (upto - F.col("n")).alias("low"), upto.alias("high"))
+
+    def holds(k: str) -> Column:
+        return (F.col("low") <= F.col(k)) & (F.col(k) < F.col("high"))
+
+    middle = ranked.groupBy("i").agg(F.max(F.when(holds("k1"), F.col("x"))).alias("a"), F.max(F.when(holds("k2"), F.col("x"))).alias("b"))
+    return {cols[r["i"]]: (r["a"] + r["b"]) / 2.0 for r in middle.collect()}
 
 
 def categorical_modes(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -158,8 +161,6 @@ def category_lists(df: DataFrame, cols: list[str], modes: dict[str, str]) -> Dat
     filled = [F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(modes.get(c))).alias("category")) for c in cols]
     long = df.select(F.explode(F.array(*filled)).alias("_kv")).select("_kv.column", "_kv.category")
     distinct = long.where(F.col("category").isNotNull()).distinct()
-    from pyspark.sql import Window
-
     w = Window.partitionBy("column").orderBy("category")
     return distinct.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
 

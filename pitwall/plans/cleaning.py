@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,9 @@ ALIGN_CATEGORICAL = ("Abbreviation", "team", "status")
 ALIGN_NUMERIC = ("grid_pos", "driver_number", "year", "round", "q_best_lap_s")
 
 
-def _store(spark: SparkSession, *parts: str) -> str:
-    import uuid
-
-    return store_root(spark, "landed", uuid.uuid4().hex, *parts)
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The store of one landed output of a data folder, the same on every run."""
+    return store_root(spark, "landed", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
 
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def impute_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled session results; also stored per session with durations as text."""
     filled = im.impute_results(read_table(spark, data_dir, "session_results")).checkpoint(eager=True)
     stored = im.as_duration_text(filled, im.RESULT_DURATIONS)
-    landing.replace_sessions_any(spark, stored, _store(spark, "results_imputed"))
+    landing.replace_sessions_any(spark, stored, _store(spark, data_dir, "results_imputed"))
     return filled.select(
         *SK, "DriverNumber", "Abbreviation", "q1_s", "q2_s", "q3_s", "race_time_s", *im.RESULT_NUMERICS
     )
@@ -43,7 +43,7 @@ def impute_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled laps with drivers; stores them per session and reports unmatched laps."""
-    root = _store(spark)
+    root = _store(spark, data_dir, "imputed")
     filled = im.impute_laps(read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "session_results"))
     filled = filled.checkpoint(eager=True)
     lp.unmatched_lap_counts(filled).write.mode("overwrite").parquet(os.path.join(root, "laps_without_driver"))
@@ -88,7 +88,7 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All manifest rows concatenated into one stored global manifest."""
-    out = _store(spark, "manifest_all")
+    out = _store(spark, data_dir, "manifest_all")
     return manifest.stitch_manifests(spark, table_path(data_dir, "session_manifest"), out).select(
         *SESSION_MANIFEST.fieldNames()
     )
@@ -106,12 +106,12 @@ def event_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_lap_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature lap columns, stored as processed laps."""
-    return landing.select_lap_columns(spark, read_table(spark, data_dir, "lap_times"), _store(spark, "laps"))
+    return landing.select_lap_columns(spark, read_table(spark, data_dir, "lap_times"), _store(spark, data_dir, "processed_laps"))
 
 
 def select_result_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature result columns, stored as processed results."""
-    return landing.select_result_columns(spark, read_table(spark, data_dir, "session_results"), _store(spark, "results"))
+    return landing.select_result_columns(spark, read_table(spark, data_dir, "session_results"), _store(spark, data_dir, "processed_results"))
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +120,4 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         table: read_table(spark, data_dir, raw) for table, (raw, _) in landing.LANDED_TABLES.items()
     }
     man = read_table(spark, data_dir, "session_manifest")
-    return landing.ingest_sessions(spark, tables, man, _store(spark))
+    return landing.ingest_sessions(spark, tables, man, _store(spark, data_dir, "raw"))

@@ -7,7 +7,9 @@ training run per data folder and session (see ``training.trained_run``).
 
 from __future__ import annotations
 
+import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from pitwall.operators import preprocess as pp
 from pitwall.operators import quali_sheet as qs
 from pitwall.operators import scores as sc
 from pitwall.plans import training as tr
-from pitwall.session import store_root
+from pitwall.operators.models import MODEL_FAMILIES
+from pitwall.sources.stores import file_identity, new_attempt, publish, published
+from pitwall.sources.stores import write_reports as write_report_tables
 from pitwall.sources.tables import read_table
 
 PREDICTION_ENTRANT = ["series_id", "event_code", "driver_number"]
@@ -63,8 +67,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training median of each numeric feature that has a value."""
-    p = _prep(spark, data_dir)
-    return spark.createDataFrame([(c, float(p.medians[c])) for c in p.numeric], "column string, fill_value double")
+    train = _train_rows(spark, data_dir).checkpoint(eager=True)
+    roles = pp.infer_feature_roles(train, exclude=(tr.TARGET, tr.GROUP, "split"))
+    medians = pp.exact_medians(pp.numeric_view(train, roles), roles.numeric)
+    return spark.createDataFrame(
+        [(c, float(medians[c])) for c in roles.numeric if c in medians], "column string, fill_value double")
 
 
 def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,53 +104,58 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(_prep(spark, data_dir).layout(), "position int, feature string, source_column string")
 
 
-def _test_scores(spark: SparkSession, data_dir: str, names: list[str] | None, calibrated: bool) -> DataFrame:
-    run = tr.trained_run(spark, data_dir)
-    test = tr.stored_split(spark, run, "test")
-    return tr.score_with_models(spark, run, test, calibrated=calibrated, only=names)
+def _test_scores(spark: SparkSession, data_dir: str, names: list[str] | None, score: str) -> DataFrame:
+    return tr.stored_scores(spark, tr.trained_run(spark, data_dir, names), "test", names, score)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the class-weighted L2 logistic regression."""
-    return _test_scores(spark, data_dir, ["logistic_regression"], calibrated=False)
+    return _test_scores(spark, data_dir, ["logistic_regression"], "raw")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the class-balanced random forest."""
-    return _test_scores(spark, data_dir, ["random_forest"], calibrated=False)
+    return _test_scores(spark, data_dir, ["random_forest"], "raw")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by each boosted-tree preset of the catalog."""
-    catalog = read_table(spark, data_dir, "model_catalog").where(F.col("family") == "boosted_trees")
-    names = [r["model"] for r in catalog.select("model").collect()]
-    return _test_scores(spark, data_dir, names, calibrated=False)
+    return _test_scores(spark, data_dir, [m for m, f in MODEL_FAMILIES.items() if f == "boosted_trees"], "raw")
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by every stored model, calibrated where the catalog says so."""
-    return _test_scores(spark, data_dir, None, calibrated=True)
+    return _test_scores(spark, data_dir, None, "proba")
+
+
+def _measured(spark: SparkSession, run: tr.TrainedRun, split: str) -> str:
+    """The folder with a split's scores measured: metrics, leaderboard, curve points and confusion counts."""
+    folder = run.path("measured", split)
+    if not published(spark, folder):
+        out = new_attempt(folder)
+        scores = tr.stored_scores(spark, run, split)
+        scores.write.partitionBy("model").parquet(os.path.join(out, "predictions"))
+        mt.roc_points(scores).write.parquet(os.path.join(out, "roc_points"))
+        mt.confusion_matrix(scores).write.parquet(os.path.join(out, "confusion"))
+        mt.all_metrics(scores, tr.EVENT_RACE).write.parquet(os.path.join(out, "metrics"))
+        metrics = spark.read.parquet(os.path.join(out, "metrics"))
+        metrics.select("model", "race_top1", "roc_auc", "rank").write.parquet(os.path.join(out, "leaderboard"))
+        publish(spark, out)
+    return published(spark, folder)
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation metrics and leaderboard rank of every trained model."""
+    """Validation metrics and leaderboard rank of every trained model; stores them with the models' parameters."""
     run = tr.trained_run(spark, data_dir)
-    return spark.read.parquet(run.path("val_metrics")).select("model", *mt.METRIC_COLUMNS, "rank")
+    metrics = spark.read.parquet(os.path.join(_measured(spark, run, "val"), "metrics"))
+    return metrics.select("model", *mt.METRIC_COLUMNS, "rank")
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored test split with every stored model; store and return its metrics."""
+    """Test metrics and leaderboard rank of every stored model; stores predictions, curves and counts."""
     run = tr.trained_run(spark, data_dir)
-    out = run.path("evaluation")
-    scores = tr.score_with_models(spark, run, tr.stored_split(spark, run, "test"))
-    scores.write.mode("overwrite").partitionBy("model").parquet(os.path.join(out, "test_predictions"))
-    stored = spark.read.parquet(os.path.join(out, "test_predictions"))
-    mt.roc_points(stored).write.mode("overwrite").parquet(os.path.join(out, "roc_points"))
-    mt.confusion_matrix(stored).write.mode("overwrite").parquet(os.path.join(out, "confusion"))
-    metrics = mt.all_metrics(stored, tr.EVENT_RACE)
-    metrics.write.mode("overwrite").parquet(os.path.join(out, "metrics"))
-    metrics.select("model", "race_top1", "roc_auc", "rank").write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
-    return spark.read.parquet(os.path.join(out, "metrics")).select("model", *mt.METRIC_COLUMNS, "rank")
+    metrics = spark.read.parquet(os.path.join(_measured(spark, run, "test"), "metrics"))
+    return metrics.select("model", *mt.METRIC_COLUMNS, "rank")
 
 
 def stored_ensemble_weights(spark: SparkSession, run: tr.TrainedRun, catalog: DataFrame) -> DataFrame:
@@ -152,69 +164,114 @@ def stored_ensemble_weights(spark: SparkSession, run: tr.TrainedRun, catalog: Da
     A model without a validation race that has a winner gets no hit rate, so its
     raw weight is 1.0.
     """
-    val = spark.read.parquet(run.path("val_scores"))
+    val = tr.stored_scores(spark, run, "val")
     hits = mt.topk_hit_rate(val, tr.EVENT_RACE).where(F.col("n_races") > 0).select("model", "race_top1")
     return ens.ensemble_weights(catalog.where(F.col("enabled")), hits)
 
 
-def predict_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every qualifying sheet with all stored models, fuse and rank; store predictions and picks."""
-    run = tr.trained_run(spark, data_dir)
-    catalog = read_table(spark, data_dir, "model_catalog")
-    # Probability columns follow the catalog's own row order (a fixed, tiny table).
-    ordered = catalog.withColumn("_row", F.monotonically_increasing_id()).where(F.col("enabled"))
-    names = [r["model"] for r in ordered.orderBy("_row").collect()]
-    prep, _ = tr.load_preprocessing(spark, run)
+def _sheet_scores(spark: SparkSession, data_dir: str, run: tr.TrainedRun, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Who stands on each qualifying sheet, and the models' stored scores of them."""
     sheet = qs.normalize_quali_sheet(read_table(spark, data_dir, "quali_sheets"))
-    aligned = qs.align_to_schema(sheet, prep.roles.categorical, prep.roles.numeric, carry=["event_code"])
-    rows = aligned.withColumn("driver_number", F.col("driver_number").cast("int"))
-    scores = tr.score_with_models(spark, run, rows)
-    weights = stored_ensemble_weights(spark, run, catalog)
-    fused = ens.ensemble_rrf(scores, weights, PREDICTION_ENTRANT)
-    wide = scores.groupBy(*PREDICTION_ENTRANT).agg(
-        *[F.max(F.when(F.col("model") == m, F.col("proba"))).alias(f"proba_{m}") for m in names]
-    )
+    folder = run.path("sheet_scores", _inputs(spark, data_dir, "quali_sheets"), "-".join(sorted(names)))
+    if not published(spark, folder):
+        prep, _ = tr.load_preprocessing(spark, run)
+        aligned = qs.align_to_schema(sheet, prep.roles.categorical, prep.roles.numeric, carry=["event_code"])
+        rows = aligned.withColumn("driver_number", F.col("driver_number").cast("int"))
+        out = new_attempt(folder)
+        tr.score_with_models(spark, run, rows, names).write.parquet(os.path.join(out, "scores"))
+        publish(spark, out)
     ident = sheet.select("series_id", "event_code", "driver", "team", "grid_pos", "driver_number", "Abbreviation")
+    return ident, spark.read.parquet(os.path.join(published(spark, folder), "scores"))
+
+
+def _inputs(spark: SparkSession, data_dir: str, table: str) -> str:
+    files = sorted(file_identity(spark, x) for x in read_table(spark, data_dir, table, check=False).inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
+def _fused(ident: DataFrame, scores: DataFrame, weights: DataFrame, mode: str, names: list[str]) -> DataFrame:
+    """Sheet rows with one probability column per model, the fused score and its rank in the event."""
+    wide = scores.groupBy(*PREDICTION_ENTRANT).agg(
+        *[F.max(F.when(F.col("model") == m, F.col("proba"))).alias(f"proba_{m}") for m in names])
     order = Window.partitionBy(*PREDICTION_RACE).orderBy(F.col("proba_ensemble").desc(), F.col("driver_number").asc())
-    out = (
+    return (
         ident.join(wide, PREDICTION_ENTRANT, "left")
-        .join(fused, PREDICTION_ENTRANT, "left")
+        .join(ens.fuse(scores, weights, mode, PREDICTION_ENTRANT), PREDICTION_ENTRANT, "left")
         .withColumn("rank_ensemble", F.row_number().over(order).cast("int"))
+        .select(*ident.columns, *[f"proba_{m}" for m in names], "proba_ensemble", "rank_ensemble")
     )
-    cols = ["series_id", "event_code", "driver", "team", "grid_pos", "driver_number", "Abbreviation"]
-    out = out.select(*cols, *[f"proba_{m}" for m in names], "proba_ensemble", "rank_ensemble")
-    target = run.path("predictions")
-    out.write.mode("overwrite").partitionBy("series_id", "event_code").parquet(os.path.join(target, "by_event"))
+
+
+def _store_predictions(out: DataFrame, target: str) -> DataFrame:
+    """Store predictions and top picks; partitions are series, as one folder per event would be too many."""
+    spark = out.sparkSession
+    out.write.partitionBy("series_id").parquet(os.path.join(target, "by_event"))
     stored = spark.read.schema(out.schema).parquet(os.path.join(target, "by_event")).select(*out.columns)
-    stored.where(F.col("rank_ensemble") <= 3).write.mode("overwrite").parquet(os.path.join(target, "top3_ensemble"))
-    sc.top_k_picks(scores, 3, PREDICTION_RACE).write.mode("overwrite").parquet(os.path.join(target, "top3_by_model"))
+    stored.where(F.col("rank_ensemble") <= 3).write.parquet(os.path.join(target, "top3_ensemble"))
     return stored
 
 
+def _predictions(spark: SparkSession, data_dir: str, run: tr.TrainedRun) -> tuple[DataFrame, str]:
+    catalog = read_table(spark, data_dir, "model_catalog")
+    enabled = {r["model"] for r in catalog.where("enabled").select("model").collect()}
+    names = [m for m in MODEL_FAMILIES if m in enabled]
+    ident, scores = _sheet_scores(spark, data_dir, run, names)
+    weights = stored_ensemble_weights(spark, run, catalog)
+    target = new_attempt(run.path("predictions"))
+    stored = _store_predictions(_fused(ident, scores, weights, "rank_rrf", names), target)
+    sc.top_k_picks(scores, 3, PREDICTION_RACE).write.parquet(os.path.join(target, "top3_by_model"))
+    return stored, target
+
+
+def predict_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every qualifying sheet with all stored models, fuse and rank; store predictions and picks."""
+    return _predictions(spark, data_dir, tr.trained_run(spark, data_dir))[0]
+
+
+def predict_with_settings(spark: SparkSession, data_dir: str, models: tuple[str, ...] = ("catboost", "xgboost"),
+                          modes: tuple[str, ...] = ("mean", "weighted", "rank_rrf"), k: int = 3) -> DataFrame:
+    """The best k entrants of every sheet by chosen models, once per fusion mode; names ignore case."""
+    names = sorted(m.lower() for m in models)
+    run = tr.trained_run(spark, data_dir, names)
+    if missing := set(names) - set(tr.model_paths(spark, run, names)):
+        raise FileNotFoundError(f"no stored model {', '.join(sorted(missing))}")
+    ident, scores = _sheet_scores(spark, data_dir, run, names)
+    catalog = read_table(spark, data_dir, "model_catalog").where(F.col("model").isin(names))
+    weights = stored_ensemble_weights(spark, run, catalog)
+    target = new_attempt(run.path("predictions"))
+    weights.write.parquet(os.path.join(target, "weights"))
+    parts = []
+    for mode in (m.lower() for m in modes):
+        stored = _store_predictions(_fused(ident, scores, weights, mode, names), os.path.join(target, mode))
+        parts.append(stored.where(F.col("rank_ensemble") <= k).select(
+            F.lit(mode).alias("mode"), "series_id", "event_code", F.col("rank_ensemble").alias("pick"), "driver", "team",
+            "grid_pos", "driver_number", "Abbreviation", *[f"proba_{m}" for m in names], "proba_ensemble"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models in name order, each loaded back, with its stage count."""
     run = tr.trained_run(spark, data_dir)
-    loaded = tr.load_models(spark, run.root)
-    rows = [(n, os.path.join(run.root, "models", n), len(m.stages)) for n, m in loaded.items()]
+    paths = tr.model_paths(spark, run)
+    rows = [(n, paths[n], len(m.stages)) for n, m in tr.load_models(spark, run).items()]
     return spark.createDataFrame(rows, "model string, path string, stages int")
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write predictions, metrics with parameters, leaderboards, top-k picks and weights; list them."""
-    from pitwall.sources.stores import write_reports as write
-
     run = tr.trained_run(spark, data_dir)
-    evaluate_models(spark, data_dir)
-    predict_events(spark, data_dir)
     catalog = read_table(spark, data_dir, "model_catalog")
+    val, test = _measured(spark, run, "val"), _measured(spark, run, "test")
+    predictions, target = _predictions(spark, data_dir, run)
+    stored = spark.read.parquet
     reports = {
-        "val_metrics": spark.read.parquet(run.path("val_metrics")),
-        "val_leaderboard": spark.read.parquet(run.path("leaderboard")),
-        "test_metrics": spark.read.parquet(run.path("evaluation", "metrics")),
-        "test_leaderboard": spark.read.parquet(run.path("evaluation", "leaderboard")),
-        "predictions": spark.read.parquet(run.path("predictions", "by_event")),
-        "top3_ensemble": spark.read.parquet(run.path("predictions", "top3_ensemble")),
-        "top3_by_model": spark.read.parquet(run.path("predictions", "top3_by_model")),
+        "val_metrics": stored(os.path.join(val, "metrics")).join(catalog.select("model", "family", "params"), "model", "left"),
+        "val_leaderboard": stored(os.path.join(val, "leaderboard")),
+        "test_metrics": stored(os.path.join(test, "metrics")),
+        "test_leaderboard": stored(os.path.join(test, "leaderboard")),
+        "predictions": predictions,
+        "top3_ensemble": stored(os.path.join(target, "top3_ensemble")),
+        "top3_by_model": stored(os.path.join(target, "top3_by_model")),
         "ensemble_weights": stored_ensemble_weights(spark, run, catalog),
     }
-    return write(spark, reports, store_root(spark, "reports", os.path.basename(run.root)))
+    return write_report_tables(spark, reports, new_attempt(run.path("reports")))

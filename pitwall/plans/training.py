@@ -11,13 +11,17 @@ fit over the checkpointed training split.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +29,10 @@ from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
 from pitwall.operators import preprocess as pp
 from pitwall.operators import results as rs
-from pitwall.operators.models import build_estimator
+from pitwall.operators.models import MODEL_FAMILIES, build_estimator
 from pitwall.plans.features import build_feature_table
 from pitwall.session import store_root
+from pitwall.sources.stores import file_identity, new_attempt, path_exists, publish, published
 from pitwall.sources.tables import read_table
 
 TARGET = "is_winner"
@@ -36,6 +41,9 @@ SPLIT_KEY = ["series_id", "event_code"]
 ID_COLUMNS = ["series_id", "event_code", "Abbreviation", "driver_number"]
 EVENT_RACE = ["series_id", "event_code"]
 
+# Training rows per partition of a fit.
+FIT_ROWS_PER_PARTITION = 100_000
+
 
 def training_table(laps: DataFrame, results: DataFrame, weather: DataFrame) -> DataFrame:
     """Feature table rows labelled ``is_winner`` with the outcome columns dropped."""
@@ -198,204 +206,208 @@ def catalog_rows(catalog: DataFrame) -> list[dict]:
 
 
 def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[str, float]) -> PipelineModel:
-    """Fit one catalog model's pipeline on the training rows."""
+    """Fit one catalog model on the training rows; returns preprocessing and model as one pipeline.
+
+    The assembled features are stored first, so the many small jobs of a fit do
+    not carry the feature plan.  Rows are dealt to a number of partitions that
+    depends on the data alone and sorted by key, so that row sampling, and with
+    it the fit, does not depend on the session's shuffle settings.
+    """
     family = entry["family"]
     if family == "random_forest":
         w_pos, w_neg = weights["weight_pos"], weights["weight_neg"]
     else:
         w_pos, w_neg = weights["pos_weight"], 1.0
     total = w_pos * weights["n_pos"] + w_neg * weights["n_neg"]
-    est = build_estimator(entry["model"], family, entry["params"], "__w", total)
+    estimator = build_estimator(entry["model"], family, entry["params"], "__w", total)
     stages = preprocessing_stages(prep, train, scaled=(family == "logistic_regression"))
-    return Pipeline(stages=stages + [est]).fit(with_weights(train, w_pos, w_neg))
+    ready = PipelineModel(stages).transform(with_weights(train, w_pos, w_neg))
+    parts = -(-weights["n_train"] // FIT_ROWS_PER_PARTITION)
+    rows = ready.repartition(parts, *ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS).select("features", TARGET, "__w")
+    return PipelineModel([*stages, estimator.fit(rows.checkpoint(eager=True))])
 
 
-def score_rows(model: PipelineModel, name: str, rows: DataFrame) -> DataFrame:
+def score_rows(model: PipelineModel, name: str, rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Positive-class probability of each row under one model, with its keys and label."""
     out = model.transform(rows)
     label = F.col(TARGET).cast("int") if TARGET in rows.columns else F.lit(None).cast("int")
     return out.select(
-        F.lit(name).alias("model"), *ID_COLUMNS, label.alias("y_true"),
+        *carry, F.lit(name).alias("model"), *ID_COLUMNS, label.alias("y_true"),
         vector_to_array("probability").getItem(1).alias("proba"),
     )
 
 
+def fit_calibration(kind: str | None, raw: DataFrame, name: str, path: str) -> None:
+    """Fit a model's calibration on its validation scores and store it; none if they hold one class."""
+    spark = raw.sparkSession
+    if kind is None or raw.select("y_true").distinct().count() < 2:
+        return
+    if kind == "sigmoid":
+        rows = [(m, *p) for m, p in cal.fit_platt(raw).items()]
+        spark.createDataFrame(rows, "model string, n_val bigint, a double, b double").write.parquet(os.path.join(path, "sigmoid"))
+    else:
+        cal.isotonic_model(raw).save(os.path.join(path, "isotonic"))
+
+
+def calibrated(scores: DataFrame, path: str) -> DataFrame:
+    """Scores of one model under the calibration stored in ``path``, unchanged if there is none."""
+    spark = scores.sparkSession
+    if path_exists(spark, os.path.join(path, "sigmoid")):
+        rows = spark.read.parquet(os.path.join(path, "sigmoid")).collect()
+        return cal.apply_platt(scores, {r["model"]: (r["n_val"], r["a"], r["b"]) for r in rows})
+    if path_exists(spark, os.path.join(path, "isotonic")):
+        model = IsotonicRegressionModel.load(os.path.join(path, "isotonic"))
+        return model.transform(scores).withColumn("proba", F.col("calibrated")).drop("calibrated")
+    return scores
+
+
 @dataclass
 class TrainedRun:
-    """Where a training run stored its outputs."""
+    """A training run: ``root`` holds one folder per model, ``base`` what all of them share."""
 
     root: str
+    base: str
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
 
-_RUNS: dict[tuple[str, str], TrainedRun] = {}
-
+def prepare_run(spark: SparkSession, table: DataFrame, root: str) -> TrainedRun:
+    """Store the event split, preprocessing statistics and column lists, unless a run has them."""
+    base = published(spark, os.path.join(root, "base"))
+    if not base:
+        base = new_attempt(os.path.join(root, "base"))
+        split_table(table).write.partitionBy("split").parquet(os.path.join(base, "splits"))
+        train = stored_split(spark, TrainedRun(root, base), "train")
+        prep, weights = fit_preprocessing(train), class_weights(train)
+        spark.createDataFrame([(prep.to_json(), json.dumps(weights))], "prep string, weights string").write.parquet(
+            os.path.join(base, "preprocessing"))
+        prep.roles.table(spark).write.parquet(os.path.join(base, "columns"))
+        publish(spark, base)
+        base = published(spark, os.path.join(root, "base"))
+    return TrainedRun(root, base)
+
+
+def train_one(spark: SparkSession, run: TrainedRun, entry: dict) -> str:
+    """The folder of one stored model, fitted if the run lacks it.
+
+    It holds the pipeline, its calibration, and its scores of validation and
+    test rows before (``raw``) and after calibration (``proba``).  Processes
+    that fit the same model write to folders of their own, and the first to
+    finish is kept.
+    """
+    folder = run.path("models", entry["model"])
+    if not published(spark, folder):
+        attempt = new_attempt(folder)
+        prep, weights = load_preprocessing(spark, run)
+        model = fit_model(entry, stored_split(spark, run, "train"), prep, weights)
+        model.write().save(os.path.join(attempt, "model"))
+        rows = spark.read.parquet(os.path.join(run.base, "splits")).where(F.col("split") != "train")
+        score_rows(model, entry["model"], rows, carry=("split",)).write.parquet(os.path.join(attempt, "raw"))
+        raw = spark.read.parquet(os.path.join(attempt, "raw"))
+        fit_calibration(entry["calibration"], raw.where(F.col("split") == "val"), entry["model"], attempt)
+        calibrated(raw.withColumn("raw", F.col("proba")), attempt).write.parquet(os.path.join(attempt, "scores"))
+        publish(spark, attempt)
+    return published(spark, folder)
+
+
+def train_models_to(spark: SparkSession, table: DataFrame, catalog: DataFrame, root: str,
+                    only: list[str] | None = None) -> TrainedRun:
+    """Train the enabled catalog models (or those in ``only``) that ``root`` lacks.
+
+    Unknown names, families and calibrations fail before any fit starts.  A
+    stopped run goes on with the first model that is missing.
+    """
+    entries = check_entries(catalog_rows(catalog))
+    run = prepare_run(spark, table, root)
+    chosen = [e for e in entries if only is None or e["model"] in only]
+    # Fits are independent, and each waits for many small jobs of its own.
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        list(pool.map(lambda e: train_one(spark, run, e), chosen))
+    return run
 
-def train_models_to(spark: SparkSession, table: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
-    """Train, calibrate and validate every enabled catalog model; store everything under ``root``.
 
-    Stores: models (one ``PipelineModel`` per name), calibration parameters,
-    the split table, the preprocessing statistics and column lists, validation
-    scores, metrics with parameters and the leaderboard.  Returns the metrics.
-    """
-    entries = catalog_rows(catalog)
-    split = split_table(table).checkpoint(eager=True)
-    split.write.mode("overwrite").partitionBy("split").parquet(os.path.join(root, "splits"))
-    train = split.where(F.col("split") == "train").checkpoint(eager=True)
-    val = split.where(F.col("split") == "val")
-    prep = fit_preprocessing(train)
-    weights = class_weights(train)
-    spark.createDataFrame([(prep.to_json(), json.dumps(weights))], "prep string, weights string").write.mode(
-        "overwrite").parquet(os.path.join(root, "preprocessing"))
-    roles = prep.roles.table(spark)
-    roles.write.mode("overwrite").parquet(os.path.join(root, "columns"))
-    # The catalog's models are independent fits: run them concurrently so the
-    # cluster stays busy while each boosting round waits on its own small jobs.
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit_one(e: dict):
-        model = fit_model(e, train, prep, weights)
-        save_model(model, root, e["model"])
-        raw = score_rows(model, e["model"], val)
-        if e["calibration"] == "sigmoid":
-            params = cal.fit_platt(raw)
-            if e["model"] in params:
-                return cal.apply_platt(raw, params), (e["model"], *params[e["model"]])
-        return raw, None
-
-    with ThreadPoolExecutor(max_workers=max(1, len(entries))) as pool:
-        done = list(pool.map(fit_one, entries))
-    write_model_index(spark, root, [e["model"] for e in entries])
-    val_scores = [d[0] for d in done]
-    calibs = [d[1] for d in done if d[1] is not None]
-    cal_schema = "model string, n_val bigint, a double, b double"
-    spark.createDataFrame(calibs, cal_schema).write.mode("overwrite").parquet(os.path.join(root, "calibration"))
-    scores = val_scores[0]
-    for s in val_scores[1:]:
-        scores = scores.unionByName(s)
-    scores.write.mode("overwrite").partitionBy("model").parquet(os.path.join(root, "val_scores"))
-    stored = spark.read.parquet(os.path.join(root, "val_scores"))
-    metrics = mt.all_metrics(stored, EVENT_RACE)
-    params = spark.createDataFrame(
-        [(e["model"], e["family"], e["params"]) for e in entries], "model string, family string, params map<string,string>"
-    )
-    metrics.join(params, "model", "left").write.mode("overwrite").parquet(os.path.join(root, "val_metrics"))
-    metrics.select("model", "race_top1", "roc_auc", "rank").write.mode("overwrite").parquet(os.path.join(root, "leaderboard"))
-    return spark.read.parquet(os.path.join(root, "val_metrics")).select("model", *mt.METRIC_COLUMNS, "rank")
+def check_entries(entries: list[dict]) -> list[dict]:
+    """The catalog entries, if every name, family and calibration is known."""
+    for e in entries:
+        if MODEL_FAMILIES.get(e["model"]) != e["family"] or e["calibration"] not in (None, "sigmoid", "isotonic"):
+            raise ValueError(f"unknown model, family or calibration: {e['model']}, {e['family']}, {e['calibration']}")
+    return entries
 
 
 # Bumped whenever training changes what a stored run contains.
-RUN_FORMAT = "2"
+RUN_FORMAT = "3"
 
 
 def run_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of a training run: data folder, its input files, the catalog rows and the run format."""
-    import hashlib
-
-    parts = [RUN_FORMAT, os.path.abspath(data_dir)]
-    for t in ("lap_times", "session_results", "weather_samples", "model_catalog"):
-        parts += sorted(read_table(spark, data_dir, t, check=False).inputFiles())
+    """Identity of a training run: its input files with sizes and times, the catalog rows and the run format."""
+    parts = [RUN_FORMAT]
+    for t in ("lap_times", "session_results", "weather_samples"):
+        parts += sorted(file_identity(spark, x) for x in read_table(spark, data_dir, t, check=False).inputFiles())
     catalog = read_table(spark, data_dir, "model_catalog").orderBy("model").collect()
     parts += [repr(r.asDict(recursive=True)) for r in catalog]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
-def _complete(spark: SparkSession, root: str) -> bool:
-    try:
-        spark.read.parquet(os.path.join(root, "leaderboard")).schema
-        return True
-    except Exception:
-        return False
-
+def trained_run(spark: SparkSession, data_dir: str, only: list[str] | None = None) -> TrainedRun:
+    """The stored training run of a data folder with the asked models, training those it lacks.
 
-def trained_run(spark: SparkSession, data_dir: str) -> TrainedRun:
-    """The stored training run of a data folder, trained on first use.
-
-    Runs live under the shared checkpoint folder, keyed by ``run_fingerprint``;
-    a run whose last output (the leaderboard) exists is reused, so every model
-    job over the same inputs scores the same stored models.
+    Runs live under the shared folder, keyed by ``run_fingerprint``, so every
+    job over the same inputs uses the same models, and changed inputs start a
+    new run.
     """
-    key = (os.path.abspath(data_dir), store_root(spark))
-    if key not in _RUNS:
-        root = store_root(spark, "runs", run_fingerprint(spark, data_dir))
-        if not _complete(spark, root):
-            table = training_table(
-                read_table(spark, data_dir, "lap_times"),
-                read_table(spark, data_dir, "session_results"),
-                read_table(spark, data_dir, "weather_samples"),
-            )
-            train_models_to(spark, table, read_table(spark, data_dir, "model_catalog"), root)
-        _RUNS[key] = TrainedRun(root)
-    return _RUNS[key]
-
-
-def save_model(model: PipelineModel, root: str, name: str) -> str:
-    """Store a fitted pipeline under its name; returns its path."""
-    path = os.path.join(root, "models", name)
-    model.write().overwrite().save(path)
-    return path
-
-
-def write_model_index(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Record the stored models of ``root`` (written once, after all fits)."""
-    rows = [(n, os.path.join(root, "models", n)) for n in names]
-    spark.createDataFrame(rows, "model string, path string").write.mode("overwrite").parquet(
-        os.path.join(root, "model_index")
+    table = training_table(
+        read_table(spark, data_dir, "lap_times"),
+        read_table(spark, data_dir, "session_results"),
+        read_table(spark, data_dir, "weather_samples"),
     )
+    root = store_root(spark, "runs", run_fingerprint(spark, data_dir))
+    return train_models_to(spark, table, read_table(spark, data_dir, "model_catalog"), root, only)
 
 
-def model_index(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(name, path) of every stored model in name order; the latest entry per name wins."""
-    try:
-        idx = spark.read.parquet(os.path.join(root, "model_index"))
-    except Exception:
-        return []
-    return sorted({r["model"]: r["path"] for r in idx.collect()}.items())
+def model_paths(spark: SparkSession, run: TrainedRun, only: list[str] | None = None) -> dict[str, str]:
+    """Folders of the stored models in name order, or of the chosen subset; none found is an error."""
+    found = {m: published(spark, run.path("models", m)) for m in sorted(MODEL_FAMILIES) if only is None or m in only}
+    found = {m: p for m, p in found.items() if p}
+    if not found:
+        raise FileNotFoundError(f"no stored models under {run.root}")
+    return found
 
 
-def load_models(spark: SparkSession, root: str, only: list[str] | None = None) -> dict[str, PipelineModel]:
-    """Stored models in name order, or the chosen subset; none found is an error."""
-    entries = model_index(spark, root)
-    if only is not None:
-        entries = [(n, p) for n, p in entries if n in set(only)]
-    if not entries:
-        raise FileNotFoundError(f"no stored models under {root}")
-    return {n: _load(p) for n, p in entries}
+def load_models(spark: SparkSession, run: TrainedRun, only: list[str] | None = None) -> dict[str, PipelineModel]:
+    """Stored models in name order, or the chosen subset."""
+    return {m: _load(p) for m, p in model_paths(spark, run, only).items()}
 
 
-# Stored models already loaded in this process, by path (stored runs are never rewritten).
+# Stored models already loaded in this process, by path (published models are never rewritten).
 _LOADED: dict[str, PipelineModel] = {}
 
 
 def _load(path: str) -> PipelineModel:
     if path not in _LOADED:
-        _LOADED[path] = PipelineModel.load(path)
+        _LOADED[path] = PipelineModel.load(os.path.join(path, "model"))
     return _LOADED[path]
 
 
 def load_preprocessing(spark: SparkSession, run: TrainedRun) -> tuple[Preprocessing, dict]:
-    r = spark.read.parquet(run.path("preprocessing")).first()
+    r = spark.read.parquet(os.path.join(run.base, "preprocessing")).first()
     return Preprocessing.from_json(r["prep"]), json.loads(r["weights"])
 
 
-def load_calibration(spark: SparkSession, run: TrainedRun) -> dict[str, tuple[int, float, float]]:
-    return {r["model"]: (r["n_val"], r["a"], r["b"]) for r in spark.read.parquet(run.path("calibration")).collect()}
+def stored_split(spark: SparkSession, run: TrainedRun, split: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(run.base, "splits")).where(F.col("split") == split)
 
 
-def stored_split(spark: SparkSession, run: TrainedRun, split: str) -> DataFrame:
-    return spark.read.parquet(run.path("splits")).where(F.col("split") == split)
-
-
-def score_with_models(spark: SparkSession, run: TrainedRun, rows: DataFrame, calibrated: bool = True,
-                      only: list[str] | None = None) -> DataFrame:
-    """One long table of (model, keys, y_true, proba) over the given rows."""
-    models = load_models(spark, run.root, only)
-    parts = [score_rows(m, n, rows) for n, m in models.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if calibrated:
-        out = cal.apply_platt(out, load_calibration(spark, run))
-    return out
+def stored_scores(spark: SparkSession, run: TrainedRun, split: str, only: list[str] | None = None,
+                  score: str = "proba") -> DataFrame:
+    """(model, keys, y_true, proba) of validation or test rows as scored when each model was trained."""
+    paths = [os.path.join(p, "scores") for p in model_paths(spark, run, only).values()]
+    rows = spark.read.parquet(*paths).where(F.col("split") == split)
+    return rows.select("model", *ID_COLUMNS, "y_true", F.col(score).alias("proba"))
+
+
+def score_with_models(spark: SparkSession, run: TrainedRun, rows: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """One long table of (model, keys, y_true, proba) over new rows, calibrated as each model was."""
+    paths = model_paths(spark, run, only)
+    parts = [calibrated(score_rows(_load(p), m, rows), p) for m, p in paths.items()]
+    return reduce(DataFrame.unionByName, parts)

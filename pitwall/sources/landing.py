@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.sources.schemas import SESSION_KEY, SESSION_MANIFEST, SESSION_RESULTS, LAP_TIMES, WEATHER_SAMPLES
+from pitwall.sources.stores import path_exists
 
 SK = list(SESSION_KEY)
 STORE_PARTITIONS = ("series_id", "year")
@@ -61,23 +62,20 @@ PROCESSED_RESULTS = _project(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a landed table back under its schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_sessions(spark: SparkSession, path: str, schema: T.StructType, landed: DataFrame) -> DataFrame:
+    """The stored rows of the sessions in ``landed``; a store may also hold sessions landed earlier."""
+    return read_store(spark, path, schema).join(landed.select(*SK).distinct(), SK, "left_semi").select(*schema.fieldNames())
+
+
 def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
     """Store ``rows`` so that each session in them replaces that session's stored rows."""
     rows = rows.select(*schema.fieldNames())
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = read_store(spark, path, schema)
         touched = rows.select(*STORE_PARTITIONS).distinct()
         sessions = rows.select(*SK).distinct()
@@ -93,14 +91,14 @@ def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, schema: T.
     )
 
 
-def landed_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows stored per session and landed table."""
+def landed_counts(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows stored per session and landed table, for the sessions in ``tables``."""
     parts = []
     for table, (_, schema) in LANDED_TABLES.items():
         p = os.path.join(root, table)
-        if _exists(spark, p):
+        if table in tables and path_exists(spark, p):
             parts.append(
-                read_store(spark, p, schema).groupBy(*SK).agg(F.count(F.lit(1)).alias("rows"))
+                read_sessions(spark, p, schema, tables[table]).groupBy(*SK).agg(F.count(F.lit(1)).alias("rows"))
                 .select(*SK, F.lit(table).alias("table"), "rows")
             )
     if not parts:
@@ -122,7 +120,7 @@ def ingest_sessions(spark: SparkSession, tables: dict[str, DataFrame], manifest:
     for table, (_, schema) in LANDED_TABLES.items():
         if table in tables:
             replace_sessions(spark, tables[table], os.path.join(root, table), schema)
-    counts = landed_counts(spark, root)
+    counts = landed_counts(spark, root, tables)
     failed = (
         manifest.select(*SK).distinct()
         .join(counts.select(*SK).distinct(), SK, "left_anti")
@@ -137,7 +135,7 @@ def ingest_sessions(spark: SparkSession, tables: dict[str, DataFrame], manifest:
 def select_lap_columns(spark: SparkSession, laps: DataFrame, out_path: str) -> DataFrame:
     """Store the twenty feature lap columns per session and return the stored rows."""
     replace_sessions(spark, laps.select(*SK, *LAP_COLUMNS), out_path, PROCESSED_LAPS)
-    return read_store(spark, out_path, PROCESSED_LAPS)
+    return read_sessions(spark, out_path, PROCESSED_LAPS, laps)
 
 
 def select_result_columns(spark: SparkSession, results: DataFrame, out_path: str) -> DataFrame:
@@ -146,7 +144,7 @@ def select_result_columns(spark: SparkSession, results: DataFrame, out_path: str
     if "RaceTime" not in res.columns and "Time" in res.columns:
         res = res.withColumnRenamed("Time", "RaceTime")
     replace_sessions(spark, res.select(*SK, *RESULT_COLUMNS), out_path, PROCESSED_RESULTS)
-    return read_store(spark, out_path, PROCESSED_RESULTS)
+    return read_sessions(spark, out_path, PROCESSED_RESULTS, res)
 
 
 def replace_sessions_any(spark: SparkSession, rows: DataFrame, path: str) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pitwall.plans.features import FEATURE_TABLE_COLUMNS, build_feature_table
 from pitwall.sources.landing import read_store
 from pitwall.sources.schemas import EVENT_KEY, LAP_TIMES, SESSION_RESULTS, WEATHER_SAMPLES
+from pitwall.sources.stores import path_exists
 
 EK = list(EVENT_KEY)
 STORE_PARTITIONS = ["series_id", "year"]
@@ -35,14 +36,6 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     ).select(*FEATURE_TABLE_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def write_events(spark: SparkSession, rows: DataFrame, events: DataFrame, out_path: str) -> None:
     """Store feature rows so that each listed event's stored rows are replaced.
 
@@ -50,7 +43,7 @@ def write_events(spark: SparkSession, rows: DataFrame, events: DataFrame, out_pa
     their untouched events plus the new rows, staged through a checkpoint so the
     store is never read and overwritten by the same job.
     """
-    if _exists(spark, out_path):
+    if path_exists(spark, out_path):
         stored = read_features(spark, out_path).select(*rows.columns)
         touched = events.select(*STORE_PARTITIONS).distinct()
         kept = stored.join(touched, STORE_PARTITIONS, "left_semi").join(events.select(*EK), EK, "left_anti")
@@ -68,7 +61,7 @@ def write_events(spark: SparkSession, rows: DataFrame, events: DataFrame, out_pa
 def events_to_build(spark: SparkSession, results: DataFrame, out_path: str, rebuild: DataFrame | None = None) -> DataFrame:
     """Events with race results that the store lacks, plus the forced rebuilds."""
     events = results.where(F.col("session") == "R").select(*EK).distinct()
-    if _exists(spark, out_path):
+    if path_exists(spark, out_path):
         built = read_features(spark, out_path).select(*EK).distinct()
         events = events.join(built, EK, "left_anti")
     if rebuild is not None:

@@ -6,6 +6,7 @@ configured catalog presets are what the registered model queries train.
 """
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
 from pitwall.plans import training as tr
+from pitwall.sources.stores import new_attempt, publish, published
 from pitwall.sources.tables import read_table
 
 CATALOG = [
     ("logistic_regression", "logistic_regression", True, None, [("C", "1.0"), ("max_iter", "200")]),
     ("random_forest", "random_forest", True, "sigmoid", [("n_estimators", "20"), ("max_depth", None), ("min_samples_leaf", "1")]),
-    ("small_boost", "boosted_trees", True, "sigmoid",
+    ("xgboost", "boosted_trees", True, "isotonic",
      [("n_estimators", "5"), ("learning_rate", "0.1"), ("max_depth", "3"), ("subsample", "0.8"), ("colsample_bytree", "0.8")]),
-    ("switched_off", "boosted_trees", False, None, [("n_estimators", "5")]),
+    ("catboost", "boosted_trees", False, None, [("n_estimators", "5")]),
 ]
 CATALOG_SCHEMA = "model string, family string, enabled boolean, calibration string, params array<struct<name:string,value:string>>"
 
@@ -33,17 +35,22 @@ def table(spark, data_root):
     return tr.training_table(laps, results, weather).checkpoint(eager=True)
 
 
+def new_root():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 @pytest.fixture(scope="module")
 def run(spark, table):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    metrics = tr.train_models_to(spark, table, spark.createDataFrame(CATALOG, CATALOG_SCHEMA), root)
-    return tr.TrainedRun(root), metrics
+    return tr.train_models_to(spark, table, spark.createDataFrame(CATALOG, CATALOG_SCHEMA), new_root())
+
 
+def by_entrant(scores):
+    return {(x["model"], x["series_id"], x["event_code"], x["driver_number"]): x["proba"] for x in scores.collect()}
 
-def test_metrics_in_range(run):
-    _, metrics = run
-    rows = metrics.collect()
-    assert sorted(r["model"] for r in rows) == ["logistic_regression", "random_forest", "small_boost"]
+
+def test_metrics_in_range(spark, run):
+    rows = mt.all_metrics(tr.stored_scores(spark, run, "val"), tr.EVENT_RACE).collect()
+    assert sorted(r["model"] for r in rows) == ["logistic_regression", "random_forest", "xgboost"]
     for r in rows:
         for c in ("accuracy", "precision", "recall", "f1", "race_top1", "race_top3"):
             assert 0.0 <= r[c] <= 1.0
@@ -52,65 +59,89 @@ def test_metrics_in_range(run):
     assert sorted(r["rank"] for r in rows) == [1, 2, 3]
 
 
-def test_test_scores(spark, run):
-    r, _ = run
-    test = tr.stored_split(spark, r, "test")
-    scores = tr.score_with_models(spark, r, test)
-    n = test.count()
-    per_model = {x["model"]: x["count"] for x in scores.groupBy("model").count().collect()}
-    assert per_model == {"logistic_regression": n, "random_forest": n, "small_boost": n}
-    bad = scores.where(F.col("proba").isNull() | (F.col("proba") < 0) | (F.col("proba") > 1)).count()
-    assert bad == 0
-    auc = {x["model"]: x["roc_auc"] for x in mt.curve_metrics(scores).collect()}
+def test_stored_scores_equal_scoring_with_reloaded_models(spark, run):
+    test = tr.stored_split(spark, run, "test")
+    stored, again = by_entrant(tr.stored_scores(spark, run, "test")), by_entrant(tr.score_with_models(spark, run, test))
+    assert len(stored) == 3 * test.count() and stored.keys() == again.keys()
+    assert all(0 <= stored[k] <= 1 and again[k] == pytest.approx(stored[k], abs=1e-9) for k in stored)
+    auc = {x["model"]: x["roc_auc"] for x in mt.curve_metrics(tr.stored_scores(spark, run, "test")).collect()}
     assert auc["logistic_regression"] > 0.5
 
 
-def test_stored_model_scores_like_fitted(spark, table, run):
-    r, _ = run
-    prep, weights = tr.load_preprocessing(spark, r)
-    train = tr.stored_split(spark, r, "train")
-    entry = {"model": "logistic_regression", "family": "logistic_regression", "calibration": None,
-             "params": {"C": "1.0", "max_iter": "200"}}
-    fresh = tr.fit_model(entry, train, prep, weights)
-    test = tr.stored_split(spark, r, "test")
-    a = {(x["event_code"], x["driver_number"]): x["proba"] for x in tr.score_rows(fresh, "m", test).collect()}
-    loaded = tr.load_models(spark, r.root, ["logistic_regression"])["logistic_regression"]
-    b = {(x["event_code"], x["driver_number"]): x["proba"] for x in tr.score_rows(loaded, "m", test).collect()}
-    assert a.keys() == b.keys()
-    assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+def test_fits_do_not_depend_on_shuffle_partitions(spark, run):
+    """Sampled rows must be the same however the session deals out shuffles."""
+    prep, weights = tr.load_preprocessing(spark, run)
+    entries = {e["model"]: e for e in tr.catalog_rows(spark.createDataFrame(CATALOG, CATALOG_SCHEMA))}
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            train = tr.stored_split(spark, run, "train").repartition(int(n))
+            for name in ("random_forest", "xgboost"):
+                model = tr.fit_model(entries[name], train, prep, weights)
+                found.append(by_entrant(tr.score_rows(model, name, tr.stored_split(spark, run, "test"))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[2] and found[1] == found[3]
 
 
 def test_test_rows_never_change_the_fit(spark, table, run):
-    r, _ = run
-    split = tr.split_table(table)
-    garbled = split.withColumn(
+    garbled = tr.split_table(table).withColumn(
         "grid_pos", F.when(F.col("split") == "test", F.lit(99.0)).otherwise(F.col("grid_pos"))
     ).drop("split")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    catalog = spark.createDataFrame([CATALOG[0]], CATALOG_SCHEMA)
-    tr.train_models_to(spark, garbled, catalog, root)
-    other = tr.TrainedRun(root)
-    assert tr.load_preprocessing(spark, other)[0].medians == tr.load_preprocessing(spark, r)[0].medians
-    val = tr.stored_split(spark, r, "val")
-    a = {(x["event_code"], x["driver_number"]): x["proba"]
-         for x in tr.score_with_models(spark, r, val, only=["logistic_regression"]).collect()}
-    b = {(x["event_code"], x["driver_number"]): x["proba"]
-         for x in tr.score_with_models(spark, other, val, only=["logistic_regression"]).collect()}
-    assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
-
-
-def test_model_store_selection(spark, run):
-    r, _ = run
-    assert list(tr.load_models(spark, r.root)) == ["logistic_regression", "random_forest", "small_boost"]
-    assert list(tr.load_models(spark, r.root, ["small_boost"])) == ["small_boost"]
+    other = tr.train_models_to(spark, garbled, spark.createDataFrame([CATALOG[0]], CATALOG_SCHEMA), new_root())
+    assert tr.load_preprocessing(spark, other)[0].medians == tr.load_preprocessing(spark, run)[0].medians
+    only = ["logistic_regression"]
+    a, b = (by_entrant(tr.stored_scores(spark, r, "val", only)) for r in (run, other))
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+
+
+def test_a_run_fits_only_what_it_lacks(spark, table, run, monkeypatch):
+    root, catalog = new_root(), spark.createDataFrame(CATALOG, CATALOG_SCHEMA)
+    first = tr.train_models_to(spark, table, catalog, root, only=["logistic_regression"])
+    assert list(tr.model_paths(spark, first)) == ["logistic_regression"]
+    fitted, fit = [], tr.fit_model
+    monkeypatch.setattr(tr, "fit_model", lambda entry, *rest: fitted.append(entry["model"]) or fit(entry, *rest))
+    both = tr.train_models_to(spark, table, catalog, root, only=["logistic_regression", "xgboost"])
+    assert fitted == ["xgboost"]
+    assert tr.model_paths(spark, both)["logistic_regression"] == tr.model_paths(spark, first)["logistic_regression"]
+
+
+def test_an_unfinished_attempt_is_not_read(spark, run):
+    folder = new_root()
+    attempts = [new_attempt(folder) for _ in range(2)]
+    for a in attempts:
+        spark.range(1).write.parquet(os.path.join(a, "data"))
+    assert published(spark, folder) is None
+    publish(spark, attempts[1])
+    first = published(spark, folder)
+    publish(spark, attempts[0])
+    assert first.endswith(os.path.basename(attempts[1])) and published(spark, folder) is not None
+
+
+def test_model_selection(spark, run):
+    assert list(tr.load_models(spark, run)) == ["logistic_regression", "random_forest", "xgboost"]
+    assert list(tr.load_models(spark, run, ["xgboost"])) == ["xgboost"]
     with pytest.raises(FileNotFoundError):
-        tr.load_models(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        tr.load_models(spark, tr.TrainedRun(new_root(), run.base))
 
 
-def test_unknown_family_fails(spark, table):
-    bad = [("mystery", "neural_net", True, None, [("layers", "3")])]
+@pytest.mark.parametrize("bad", [("mystery", "boosted_trees", None), ("xgboost", "neural_net", None), ("xgboost", "boosted_trees", "beta")])
+def test_unknown_catalog_entries_fail_before_any_fit(spark, table, bad, monkeypatch):
+    monkeypatch.setattr(tr, "fit_model", lambda *_: pytest.fail("a model was fitted"))
+    rows = [CATALOG[0], (bad[0], bad[1], True, bad[2], [("n_estimators", "3")])]
     with pytest.raises(ValueError):
-        tr.train_models_to(spark, table, spark.createDataFrame(bad, CATALOG_SCHEMA), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        tr.train_models_to(spark, table, spark.createDataFrame(rows, CATALOG_SCHEMA), new_root())
+
+
+def test_a_replaced_input_file_starts_a_new_run(spark, data_root):
+    source, folder = os.path.join(data_root, "sf0.001"), new_root()
+    for name in ("lap_times", "session_results", "weather_samples", "model_catalog"):
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    before = tr.run_fingerprint(spark, folder)
+    assert tr.run_fingerprint(spark, folder) == before
+    os.utime(os.path.join(folder, "lap_times.parquet"), (1, 1))
+    assert tr.run_fingerprint(spark, folder) != before
 
 
 def test_platt_lowers_log_loss_on_skewed_scores(spark):
