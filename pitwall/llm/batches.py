@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a single longer document is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -89,7 +89,7 @@ class Words:
         if not len(self.start):
             return np.empty(0, np.uint64)
         # Powers are kept for a few rounded lengths only.
-        up, down = _powers(1 << max(20, int(len(self._data)).bit_length()))
+        up, down = _powers(1 << max(18, int(len(self._data)).bit_length()))
         if self._sums is None:
             self._sums = np.zeros(len(self._data) + 1, np.uint64)
             np.cumsum(_CODES[self._data] * up[: len(self._data)], out=self._sums[1:])

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import repeat
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,12 @@ PIECES_PER_TASK = 100_000
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-# Words whose ids a worker remembers.
+# Words whose ids a worker remembers, and seconds without work after which it frees them.
 _REMEMBERED = 1_000_000
+_IDLE_SECONDS = 8
+
+# Documents tokenised per output batch, which bounds the ids held at once.
+_BATCH_DOCUMENTS = 500
 
 
 class CachedTokenizer:
@@ -48,6 +54,7 @@ class CachedTokenizer:
         self.unsplit = Tokenizer.from_file(path)
         self.unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.idle: Timer | None = None
         self.clear()
 
     def clear(self) -> None:
@@ -56,6 +63,19 @@ class CachedTokenizer:
         self.start = np.zeros(_REMEMBERED, np.int64)
         self.used = 0
 
+    @contextmanager
+    def in_use(self) -> Iterator[CachedTokenizer]:
+        """Keep what is remembered for the worker's next task, but free it if none comes soon."""
+        if self.idle:
+            self.idle.cancel()
+            self.idle.join()
+        try:
+            yield self
+        finally:
+            self.idle = Timer(_IDLE_SECONDS, self.clear)
+            self.idle.daemon = True
+            self.idle.start()
+
     def _add(self, words: list[str], found: Encoding, owner: np.ndarray) -> None:
         """Remember words; ``owner`` maps the encoded parts to them."""
         ids = np.array(found.ids, np.uint32)
@@ -128,35 +148,39 @@ def pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_at(tokenizer)
-        for batch in batches:
-            row, piece, start, length, crc, ids = [], [], [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                found = np.append(encoder.encode(text.as_py() or ""), np.uint32(SEPARATOR)).astype("<u4")
-                ends = range(len(found) % sequence or sequence, len(found) + 1, sequence)
-                for n, end in enumerate(ends):
-                    first = max(end - sequence, 0) if n else 0
-                    own = found[first:end]
-                    row.append(i)
-                    piece.append(n)
-                    start.append(first)
-                    length.append(len(own))
-                    crc.append(zlib.crc32(own.tobytes()))
-                    if with_ids:
-                        ids.append(own.astype(np.int32))
-            columns = {
-                "doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
-                "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                "ids_crc32": pa.array(crc, pa.int64()),
-            }
-            if with_ids:
-                columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
-            yield pa.record_batch(columns)
+        with tokenizer_at(tokenizer).in_use() as encoder:
+            for batch in batches:
+                for first in range(0, batch.num_rows, _BATCH_DOCUMENTS):
+                    yield _cut_batch(encoder, batch.slice(first, _BATCH_DOCUMENTS), sequence, with_ids)
 
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     return rows.mapInArrow(cut, schema + ", ids array<int>" * with_ids)
 
 
+def _cut_batch(encoder: CachedTokenizer, batch: pa.RecordBatch, sequence: int, with_ids: bool) -> pa.RecordBatch:
+    row, piece, start, length, crc, ids = [], [], [], [], [], []
+    for i, text in enumerate(batch.column("text")):
+        found = np.append(encoder.encode(text.as_py() or ""), np.uint32(SEPARATOR)).astype("<u4")
+        ends = range(len(found) % sequence or sequence, len(found) + 1, sequence)
+        for n, end in enumerate(ends):
+            first = max(end - sequence, 0) if n else 0
+            own = found[first:end]
+            row.append(i)
+            piece.append(n)
+            start.append(first)
+            length.append(len(own))
+            crc.append(zlib.crc32(own.tobytes()))
+            ids.append(own.view(np.int32))
+    columns = {
+        "doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
+        "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
+    }
+    if with_ids:
+        ends = pa.array(np.cumsum([0, *length]), pa.int32())
+        columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+    return pa.record_batch(columns)
+
+
 class OpenSequences:
     """Online best fit among a fixed number of open sequences.
 

@@ -79,7 +79,7 @@ def session_driver_lookup(results: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_driver(laps: DataFrame, results: DataFrame, raw_laps: DataFrame | None = None) -> DataFrame:
+def harmonize_driver(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Give every lap an ``Abbreviation``.
 
     A lap keeps its own ``Driver`` text unless its whole session lacks one; such
@@ -89,11 +89,9 @@ def harmonize_driver(laps: DataFrame, results: DataFrame, raw_laps: DataFrame |
 
     The per-session check is a tiny aggregate joined back, and the lookup is
     one row per race entrant, so both joins are small-side joins that adaptive
-    execution can broadcast when their measured size allows.  ``raw_laps``
-    (the same laps before de-duplication) can supply the per-session check, so
-    it reads the scan directly instead of the de-duplicated rows.
+    execution can broadcast when their measured size allows.
     """
-    has_driver = (raw_laps if raw_laps is not None else laps).groupBy(*SK).agg(
+    has_driver = laps.groupBy(*SK).agg(
         F.max(F.col("Driver").isNotNull()).alias("_session_has_driver")
     )
     tagged = laps.join(has_driver, SK, "left").withColumn("_car", car_number("DriverNumber"))
@@ -140,24 +138,35 @@ FEATURE_LAP_COLUMNS = (
 )
 
 
-def qualifying_and_race_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
-    """Distinct Q and R laps with driver identity, seconds and deletion flag, in one scan."""
-    both = laps.where(F.col("session").isin("Q", "R"))
+def feature_laps(laps: DataFrame, results: DataFrame, *sessions: str) -> DataFrame:
+    """Distinct laps of the given session types with driver identity, seconds and deletion flag.
+
+    The pruned laps are dealt out once, by event.  Everything after that runs on
+    this partitioning: dropping exact repeats, finding the sessions without
+    drivers, matching their car numbers to the event's race results, and the
+    windows and aggregates of the feature jobs, which are keyed by event and more.
+    """
     cols = SK + [c for c in FEATURE_LAP_COLUMNS if c in laps.columns]
-    return _lap_seconds(harmonize_driver(both.select(*cols).distinct(), results, raw_laps=both))
+    rows = laps.where(F.col("session").isin(*sessions)).select(*cols).repartition(*EVENT_KEY).distinct()
+    named = F.max(F.col("Driver").isNotNull()).over(Window.partitionBy(*SK))
+    # One row per event keeps the join on the laps' partitioning; an event has a few dozen entrants.
+    entrants = event_driver_lookup(results).groupBy(*EVENT_KEY).agg(
+        F.collect_list(F.struct("_car", "Abbreviation")).alias("_entrants"))
+    matched = F.transform(F.filter("_entrants", lambda e: e["_car"] == F.col("_number")), lambda e: e["Abbreviation"])
+    names = F.when(F.col("_named"), F.array("Driver")).otherwise(matched)
+    joined = rows.withColumn("_named", named).withColumn("_number", car_number("DriverNumber")).join(
+        entrants, list(EVENT_KEY), "left")
+    return _lap_seconds(joined.select(*cols, F.explode_outer(names).alias("Abbreviation")))
 
 
-def session_laps(laps: DataFrame, results: DataFrame, session: str) -> DataFrame:
-    """Distinct laps of one session type with driver identity, seconds and deletion flag.
+def qualifying_and_race_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """The feature laps of qualifying and race sessions."""
+    return feature_laps(laps, results, "Q", "R")
 
-    Only the feature columns are kept before de-duplicating: repeated laps are
-    exact copies, so a key-only ``distinct`` over the pruned columns drops the
-    same rows as de-duplicating whole rows, with a hash aggregate and a
-    narrower shuffle.
-    """
-    one = laps.where(F.col("session") == session)
-    cols = SK + [c for c in FEATURE_LAP_COLUMNS if c in laps.columns]
-    return _lap_seconds(harmonize_driver(one.select(*cols).distinct(), results, raw_laps=one))
+
+def session_laps(laps: DataFrame, results: DataFrame, session: str) -> DataFrame:
+    """The feature laps of one session type."""
+    return feature_laps(laps, results, session)
 
 
 def valid_quali_laps(quali_laps: DataFrame) -> DataFrame:

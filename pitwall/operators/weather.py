@@ -32,8 +32,12 @@ SUMMARY_COLUMNS = COVERAGE_COLUMNS + NUMERIC_COLUMNS + WIND_COLUMNS
 
 
 def distinct_samples(weather: DataFrame) -> DataFrame:
-    """One row per sample: exact repeats (equal on the promised key) count once."""
-    return weather.dropDuplicates(list(WEATHER_KEY))
+    """One row per sample; repeats are exact copies.
+
+    Samples are dealt out by event, which serves this step and the summaries.
+    """
+    measures = [c for c, _ in WEATHER_MEASURES] + ["WindDirection", "Rainfall"]
+    return weather.select(*WEATHER_KEY, *measures).repartition(*EVENT_KEY).distinct()
 
 
 def _only(c: Column, cond: Column | None) -> Column:
