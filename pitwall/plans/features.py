@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators import form as fm
 from pitwall.operators import lap_features as lf
 from pitwall.operators import laps as lp
 from pitwall.operators import results as rs
@@ -112,6 +113,11 @@ def finishing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race entrant's and their team's record before the race."""
+    return fm.driver_form(rs.standardize_results(rs.race_rows(_results(spark, data_dir))))
+
+
 def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race results labelled with ``is_winner``."""
     std = rs.derive_label(rs.standardize_results(rs.race_rows(_results(spark, data_dir))))
