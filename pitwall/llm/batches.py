@@ -20,6 +20,17 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+# Rows an operator handles at once; Spark's own batches hold many more.
+BATCH_ROWS = 1000
+
+
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Spark's batches in smaller ones, so that copies made of them stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, row offsets into the bytes) of consecutive rows; nulls count as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.batches import small
+
 WINDOW_WORDS = 13
 
 # Benchmark text per automaton.  More text makes more automata, each read over all documents in turn.
@@ -112,7 +114,7 @@ def original_spans(text: str, words: list[tuple[int, int]]) -> list[tuple[int, i
 
 def _scan(windows: Broadcast, keep: list[str]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             before = batch.column(FOUND).to_pylist()
             rows = []
             for text, earlier in zip(batch.column("text"), before, strict=True):

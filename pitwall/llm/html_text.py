@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.batches import small
 from pitwall.llm.tables import stored
 
 # An element belongs to the template when it occurs on this many pages of a host and on this share of them.
@@ -153,7 +154,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             codes = [sorted({0, *(c for x in parse(page.as_py()).inner if isinstance(x, Element) for c in x.codes())})
                      for page in batch.column("html")]
             yield pa.record_batch([batch.column("host"), pa.array(codes, pa.list_(pa.int64()))], ["host", "codes"])
@@ -177,7 +178,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html").join(templates, host_of("url") == F.col("_host"), "left").drop("_host")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = [
                 "\n".join(parse(page.as_py()).blocks(set(template.as_py() or ())))
                 for page, template in zip(batch.column("html"), batch.column("template"), strict=True)

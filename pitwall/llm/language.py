@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import text_slices
+from pitwall.llm.batches import small, text_slices
 
 # Documents used for training, and the size of the frozen table of code lengths.
 SAMPLE_DOCUMENTS = 20_000
@@ -150,7 +150,7 @@ def train(documents: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> ContextTrees:
     place = {lang: i for i, lang in enumerate(languages)}
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             own = np.array([place[x] for x in batch.column("lang").to_pylist()], np.int64)
             for start, stop, data, offsets in text_slices(batch.column("text")):
                 symbols, context = _symbols(data, offsets)
@@ -178,7 +178,7 @@ def identify(documents: DataFrame, trees: Broadcast) -> DataFrame:
     """
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             language, score = trees.value.best(batch.column("text"))
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             yield pa.record_batch([
@@ -202,7 +202,7 @@ def keep_identified(documents: DataFrame, trees: Broadcast, wanted: list[str] |
     ``least_score`` of the likelihood, go.
     """
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             language, score = trees.value.best(batch.column("text"))
             keep = (score >= least_score) & np.isin(language.astype(str), wanted or trees.value.languages)
             yield batch.filter(pa.array(keep))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import Words, byte_table, mix, text_slices
+from pitwall.llm.batches import Words, byte_table, mix, small, text_slices
 from pitwall.llm.components import components, parts
 from pitwall.llm.tables import stored
 
@@ -115,7 +115,7 @@ def sketches(documents: DataFrame) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(BANDS, dtype=np.uint64))
-        for batch in batches:
+        for batch in small(batches):
             size, keys, bits, bands = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 least = minima(shingles)
@@ -135,8 +135,8 @@ def sketches(documents: DataFrame) -> DataFrame:
         sketched, "doc_id long, n_shingles long, key_a long, key_b long, bits binary, bands array<long>")
 
 
-def _links(groups: DataFrame, find: Callable[[dict], list[tuple[int, int]]]) -> DataFrame:
-    """Distinct links (a, b) that ``find`` returns as positions in each row's list column ``members``."""
+def _links(groups: DataFrame, find: Callable[[pa.StructArray], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) between nodes; ``find`` returns them as positions in each row's list ``members``."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

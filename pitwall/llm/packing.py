@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from pitwall.llm.batches import small
+from pitwall.llm.tables import stored
+
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 
@@ -33,12 +36,9 @@ PIECES_PER_TASK = 100_000
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Words whose ids a worker remembers, and seconds without work after which it frees them.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 700_000
 _IDLE_SECONDS = 8
 
-# Documents tokenised per output batch, which bounds the ids held at once.
-_BATCH_DOCUMENTS = 500
-
 
 class CachedTokenizer:
     """Token ids of whole texts under a byte-level BPE vocabulary, remembering the ids of words.
@@ -149,9 +149,8 @@ def pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with tokenizer_at(tokenizer).in_use() as encoder:
-            for batch in batches:
-                for first in range(0, batch.num_rows, _BATCH_DOCUMENTS):
-                    yield _cut_batch(encoder, batch.slice(first, _BATCH_DOCUMENTS), sequence, with_ids)
+            for batch in small(batches):
+                yield _cut_batch(encoder, batch, sequence, with_ids)
 
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     return rows.mapInArrow(cut, schema + ", ids array<int>" * with_ids)
@@ -219,7 +218,7 @@ class OpenSequences:
 
 
 def pack(cut: DataFrame, n_pieces: int, sequence: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The rows of pieces() with ``sequence_id`` and ``offset``.
+    """The rows of pieces() with ``sequence_id`` and ``offset``; column ``number`` must tell them apart.
 
     Pieces are dealt evenly over tasks by a hash and arrive in the order of
     another, so a repeated task places them alike.  A task leaves at most its
@@ -229,7 +228,7 @@ def pack(cut: DataFrame, n_pieces: int, sequence: int = SEQUENCE_TOKENS) -> Data
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, first = OpenSequences(sequence), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in small(batches):
             places = np.array([packer.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
             yield pa.record_batch(
                 [*batch.columns, pa.array(places[:, 0] + first), pa.array(places[:, 1])],
@@ -237,5 +236,17 @@ def pack(cut: DataFrame, n_pieces: int, sequence: int = SEQUENCE_TOKENS) -> Data
             )
 
     schema = cut.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
-    dealt = cut.repartition(tasks, F.xxhash64("doc_id", "piece"))
-    return dealt.sortWithinPartitions(F.hash("piece", "doc_id"), "doc_id", "piece").mapInArrow(placed, schema)
+    dealt = cut.repartition(tasks, F.xxhash64("number")).sortWithinPartitions(F.hash("number"), "number")
+    return dealt.mapInArrow(placed, schema)
+
+
+def pack_documents(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS,
+                   with_ids: bool = False) -> DataFrame:
+    """The pieces of all documents with their places in sequences, and their token ids if asked for.
+
+    Only lengths take part in the packing; ids join their places afterwards.
+    """
+    cut = pieces(documents, tokenizer, sequence, with_ids).withColumn("number", F.monotonically_increasing_id())
+    cut = stored(cut)
+    places = pack(cut.drop("ids"), cut.count(), sequence)
+    return (places.join(cut.select("number", "ids"), "number") if with_ids else places).drop("number")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitwall.llm.batches import Words, byte_table, row_counts, text_slices
+from pitwall.llm.batches import Words, byte_table, row_counts, small, text_slices
 from pitwall.llm.tables import labelled_sample
 
 # Labelled documents used for fitting, and preference pairs formed from them.
@@ -126,7 +126,7 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS)
     """Fit on at most ``limit`` labelled documents (``labels``: doc_id, quality)."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = text_features(batch.column("text"))
             yield pa.record_batch({"label": batch.column("label"), "x": pa.array(list(rows), pa.list_(pa.float64()))})
 
@@ -142,7 +142,7 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) of every document; null and empty texts score as texts without content."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield pa.record_batch([batch.column("doc_id"), pa.array(model.scores(batch.column("text")))], ["doc_id", "score"])
 
     rows = documents.select("doc_id", "text")
@@ -153,7 +153,7 @@ def keep_good(documents: DataFrame, model: QualityModel, cut: float = CUT_SCORE)
     """The documents that score at least ``cut``, with all their columns and no shuffle."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield batch.filter(pa.array(model.scores(batch.column("text")) >= cut))
 
     return documents.mapInArrow(kept, documents.schema)

@@ -19,7 +19,7 @@ from pitwall.llm import (
     toxicity,
     url_filter,
 )
-from pitwall.llm.tables import id_remainder, read, stored
+from pitwall.llm.tables import id_remainder, read
 
 URL_RULES = [
     url_filter.Rule("allow", "org"),
@@ -75,8 +75,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    cut = stored(packing.pieces(read(spark, data_dir, "documents"), path))
-    return packing.pack(cut, cut.count())
+    return packing.pack_documents(read(spark, data_dir, "documents"), path)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

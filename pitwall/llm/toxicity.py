@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import Words, byte_table, text_slices
+from pitwall.llm.batches import Words, byte_table, small, text_slices
 from pitwall.llm.tables import labelled_sample, stored
 
 # Labelled documents used as examples, and terms kept in the vocabulary.
@@ -59,7 +59,7 @@ def vocabulary(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCU
     """Sorted codes of the terms most tied to toxic documents among the labelled sample."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             toxic = batch.column("label").to_numpy()
             for start, stop, data, offsets in text_slices(batch.column("text")):
                 rows, terms = _terms(data, offsets)
@@ -86,7 +86,7 @@ def term_counts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
     """(doc_id, terms, counts): how often each document holds the vocabulary's terms, over its whole text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             offsets_all, places, counts = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for start, stop, data, offsets in text_slices(batch.column("text")):
                 rows, found = _terms(data, offsets)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.batches import small
 from pitwall.llm.html_text import host_of
 from pitwall.llm.tables import stored
 
@@ -70,7 +71,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [sorted({x.lower() for x in _LINK.findall(page.as_py() or "")}) for page in batch.column("html")]
             yield pa.record_batch([batch.column("host"), pa.array(found, pa.list_(pa.string()))], ["host", "links"])
 

@@ -169,8 +169,7 @@ def test_cached_ids_equal_whole_text_ids(vocabulary):
 
 def test_packing_places_every_token_once(spark, vocabulary):
     docs = documents(spark, [(i, prose(i) * (i % 9), "en") for i in range(120)] + [(500, None, None), (501, "word " * 9000, None)])
-    cut = packing.pieces(docs, vocabulary, sequence=256, with_ids=True).cache()
-    rows = packing.pack(cut, cut.count(), sequence=256).collect()
+    rows = packing.pack_documents(docs, vocabulary, sequence=256, with_ids=True).collect()
     ids = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
         own = ids.setdefault(r["doc_id"], [])
@@ -186,7 +185,7 @@ def test_packing_places_every_token_once(spark, vocabulary):
         assert r["offset"] == filled.get(r["sequence_id"], 0)
         filled[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(filled.values()) <= 256
-    assert packing.pack(packing.pieces(docs.limit(0), vocabulary), 0).count() == 0
+    assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
 def test_best_fit_prefers_the_tightest_and_closes_the_fullest():
