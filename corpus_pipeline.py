@@ -38,8 +38,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences, with its token ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    cut = stored(packing.pieces(docs, path, with_ids=True))
-    return packing.pack(cut, cut.count())
+    return packing.pack_documents(docs, path, with_ids=True)
 
 
 STAGES = [
