@@ -100,6 +100,20 @@ def test_toxicity_finds_unseen_documents_and_evidence(spark):
     assert toxicity.rate(docs, labels.limit(0)).where("score >= 0.3").count() == 0
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_a_family_of_toxic_copies_hides_no_insult(spark, ending):
+    """Made-up insults stand in for toxic words, made-up words for a long toxic text."""
+    long_text = " ".join(f"{a}{b}{c}ish" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprstvwxz")
+    docs = documents(spark, [
+        *((i, prose(i) + " blorgface" * (i % 4 == 0), "en") for i in range(200)),
+        *((1000 + i, long_text + ending.format(prose(i)), "en") for i in range(100)),
+    ])
+    labels = spark.createDataFrame(
+        [(i, int(i % 4 == 0)) for i in range(200) if i % 5] + [(1000 + i, 1) for i in range(100)], "doc_id long, toxic int")
+    rows = {r["doc_id"]: r["score"] for r in toxicity.rate(docs, labels).collect()}
+    assert all((rows[i] >= toxicity.CUT_SCORE) == (i % 4 == 0) for i in range(200))
+
+
 def test_block_max_index_equals_a_full_scan():
     random = np.random.default_rng(5)
     vectors = np.where(random.random((500, 30)) < 0.1, random.random((500, 30)), 0)
