@@ -2,7 +2,8 @@
 
 A site repeats its menus, banners and footers on many pages.  Every element
 outside an article is hashed with all it contains, Spark counts on how many
-pages of a host each hash occurs, and elements that recur are removed.  Parts
+different pages of a host each hash occurs, and elements that recur are removed.
+Copies of a page under several URLs count once, so its text is no template.  Parts
 that HTML itself or common class names mark as navigation, adverts, forms or
 comments are removed on every page, also where they never repeat.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.batches import small
 from pitwall.llm.tables import stored
 
-# An element belongs to the template when it occurs on this many pages of a host and on this share of them.
+# An element belongs to the template when it occurs on this many different pages of a host and on this share of them.
 LEAST_PAGES = 10
 LEAST_SHARE = 0.05
 
@@ -61,11 +62,12 @@ class Element:
 
     tag: str
     apart: bool = False
+    holds_article: bool = False
     inner: list[str | Element] = field(default_factory=list)
 
     def blocks(self, template: set[int]) -> Iterator[str]:
         """Text blocks outside parts that are set apart or belong to the template."""
-        if self.apart or self.tag not in _ARTICLE and template and self.code() in template:
+        if self.apart or self.tag not in _ARTICLE and template and not self.holds_article and self.code() in template:
             return
         for x in self.inner:
             if isinstance(x, str):
@@ -82,9 +84,9 @@ class Element:
         return _code(f"{self.tag}\n{self.text()}")
 
     def codes(self) -> Iterator[int]:
-        """Hashes of this element and those inside that could be template: with text, outside articles."""
+        """Hashes of this element and those inside that could be template: with text, neither in nor around articles."""
         if self.tag not in _ARTICLE:
-            if self.tag not in ("html", "head", "body") and self.text():
+            if self.tag not in ("html", "head", "body") and not self.holds_article and self.text():
                 yield self.code()
             for x in self.inner:
                 if isinstance(x, Element):
@@ -132,6 +134,9 @@ def parse(page: str | None) -> Element:
             named = " ".join("".join(x) for x in _NAMED.findall(token[4])).lower() if token[4] else ""
             own = tag in _APART and not (tag == "header" and any(x in _ARTICLE for x, _ in path))
             element = Element(tag, own or tag not in ("html", "body", *_ARTICLE) and not _MARKS.isdisjoint(_WORD.findall(named)))
+            if tag in _ARTICLE:
+                for _, outer in path:
+                    outer.holds_article = True
             if len(path) < _DEEPEST:
                 path[-1][1].inner.append(element)
             path.append((tag, element if len(path) < _DEEPEST else path[-1][1]))
@@ -147,21 +152,26 @@ def host_of(url: str) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the elements that recur over a host's pages.
+    """(host, template): hashes of the elements that recur over a host's different pages.
 
+    Pages are different when their texts outside the parts set apart are.
     Every page names a bounded number of elements and an element needs a share
     of the pages, so a host's list stays short however many pages it has.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            codes = [sorted({0, *(c for x in parse(page.as_py()).inner if isinstance(x, Element) for c in x.codes())})
-                     for page in batch.column("html")]
-            yield pa.record_batch([batch.column("host"), pa.array(codes, pa.list_(pa.int64()))], ["host", "codes"])
+            contents, codes = [], []
+            for page in batch.column("html"):
+                root = parse(page.as_py())
+                contents.append(_code("\n".join(root.blocks(set()))))
+                codes.append(sorted({0, *root.codes()}))
+            yield pa.record_batch([batch.column("host"), pa.array(contents, pa.int64()), pa.array(codes, pa.list_(pa.int64()))],
+                                  ["host", "content", "codes"])
 
     # Code 0 stands for the page itself.
-    seen = pages.select(host_of("url").alias("host"), "html").mapInArrow(hashed, "host string, codes array<long>")
-    counts = seen.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count()
+    seen = pages.select(host_of("url").alias("host"), "html").mapInArrow(hashed, "host string, content long, codes array<long>")
+    counts = seen.select("host", "content", F.explode("codes").alias("code")).distinct().groupBy("host", "code").count()
     counts = stored(counts.where((F.col("count") >= LEAST_PAGES)))
     total = counts.where("code = 0").select("host", F.col("count").alias("pages"))
     often = counts.where("code <> 0").join(total, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))

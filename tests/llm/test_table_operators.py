@@ -131,6 +131,21 @@ def test_page_text_without_template(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages; two of them lie under 15 URLs each."""
+    bodies = [f"<p>text {i}</p>" for i in range(30)] + ["<div><article>story</article></div>"] * 15 + ["<div><p>plain</p></div>"] * 15
+    rows = [(i, f"http://copies.example/{i}", page(body)) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    text = {r["page_id"]: r["text"] for r in html_text.main_text(pages).collect()}
+    assert [text[i] for i in range(60)] == [f"text {i}" for i in range(30)] + ["story"] * 15 + ["plain"] * 15
+
+
+def test_what_surrounds_an_article_is_no_template():
+    root = html_text.parse("<div>menu<div><article>story</article></div></div><div>links</div>")
+    every = {x.code() for x in root.inner} | {root.inner[0].inner[1].code()}
+    assert list(root.blocks(every)) == ["menu", "story"]
+
+
 def test_url_rules_and_trust(spark):
     rules = [url_filter.Rule("allow", "good.test"), url_filter.Rule("block", "bad.test"), url_filter.Rule("block", "good.test", "/ads/")]
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
