@@ -15,6 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,20 @@ _BLOCK = _APART | set(
 )
 _EMPTY = set("br hr img input link meta source wbr area base col embed track".split())
 _ARTICLE = {"article", "main"}
-# Words of class names, ids and roles that mark parts beside the main text.
+# Class names, ids and roles that mark parts beside the main text, alone or joined ("cookie-notice").
 _MARKS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar comment comments disqus footer share sharing social "
     "related newsletter subscribe popup modal contentinfo complementary search".split()
 )
+_MARKED_NAMES = set(
+    "ad-container ad-slot ad-unit ad-wrapper site-footer page-footer main-nav site-nav main-navigation site-navigation main-menu "
+    "cookie-bar comments-area comment-list related-posts related-articles share-buttons social-links search-form".split()
+)
+# Readers' comments, which pages often mark up as articles of their own.
+_REPLIES = {"comment", "comments", "disqus"}
+# Elements that are main text inside an article, whatever their names.
+_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
@@ -56,18 +65,29 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=10_000)
+def _is_mark(name: str) -> bool:
+    """Whether a whole class name, id or role marks a part beside the main text."""
+    words = _WORD.findall(name)
+    return name in _MARKED_NAMES or bool(words) and _MARKS.issuperset(words)
+
+
 @dataclass
 class Element:
     """An element with its text blocks and inner elements in page order."""
 
     tag: str
     apart: bool = False
+    # Set apart by its names only, which does not count around an article.
+    marked: bool = False
     holds_article: bool = False
     inner: list[str | Element] = field(default_factory=list)
 
     def blocks(self, template: set[int]) -> Iterator[str]:
         """Text blocks outside parts that are set apart or belong to the template."""
-        if self.apart or self.tag not in _ARTICLE and template and not self.holds_article and self.code() in template:
+        if self.apart or not self.holds_article and (
+            self.marked or self.tag not in _ARTICLE and template and self.code() in template
+        ):
             return
         for x in self.inner:
             if isinstance(x, str):
@@ -131,9 +151,13 @@ def parse(page: str | None) -> Element:
         elif tag not in _EMPTY:
             if path[-1][0] == "p":  # a paragraph ends where the next block starts
                 path.pop()
-            named = " ".join("".join(x) for x in _NAMED.findall(token[4])).lower() if token[4] else ""
-            own = tag in _APART and not (tag == "header" and any(x in _ARTICLE for x, _ in path))
-            element = Element(tag, own or tag not in ("html", "body", *_ARTICLE) and not _MARKS.isdisjoint(_WORD.findall(named)))
+            in_article = any(x in _ARTICLE for x, _ in path)
+            own = tag in _APART and not (tag == "header" and in_article)
+            marks = []
+            if token[4] and tag not in ("html", "body", *_ARTICLE) and not (in_article and tag in _PROSE):
+                marks = [name for x in _NAMED.findall(token[4]) for name in "".join(x).lower().split() if _is_mark(name)]
+            replies = root.holds_article and any(not _REPLIES.isdisjoint(_WORD.findall(name)) for name in marks)
+            element = Element(tag, own or replies, bool(marks))
             if tag in _ARTICLE:
                 for _, outer in path:
                     outer.holds_article = True

@@ -146,6 +146,15 @@ def test_what_surrounds_an_article_is_no_template():
     assert list(root.blocks(every)) == ["menu", "story"]
 
 
+def test_names_set_apart_only_what_they_name_as_a_whole():
+    text = lambda html: list(html_text.parse(html).blocks(set()))
+    assert text("<div class='page has-sidebar'><p>kept</p></div><div class='box sidebar'>no</div>") == ["kept"]
+    assert text("<div class='page sidebar'><article>kept</article></div><div id=main-nav>no</div>") == ["kept"]
+    assert text("<article><h2 id='related-work'>Work</h2><p id='search-results'>Results</p><h3 id=search>Search</h3></article>") == [
+        "Work", "Results", "Search"]
+    assert text("<article>kept<div class='ad'>no</div></article><div id='comments'><article>reply</article></div>") == ["kept"]
+
+
 def test_url_rules_and_trust(spark):
     rules = [url_filter.Rule("allow", "good.test"), url_filter.Rule("block", "bad.test"), url_filter.Rule("block", "good.test", "/ads/")]
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
