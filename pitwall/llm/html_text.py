@@ -28,8 +28,10 @@ from pitwall.llm.tables import stored
 LEAST_PAGES = 10
 LEAST_SHARE = 0.05
 
-# Elements whose content is never text of the page, dropped unparsed.
-_UNSEEN = "script|style|noscript|template|textarea|svg|iframe|object|select|title"
+# Elements whose content is raw text and never text of the page, dropped unparsed up to their end tag or the page's end.
+_RAW = "script|style|textarea|iframe|title"
+# Other elements without text of the page; one that is never closed hides nothing.
+_UNSEEN = {"noscript", "template", "svg", "object", "select"}
 # Elements nested deeper than this count as part of the one around them.
 _DEEPEST = 100
 
@@ -57,8 +59,12 @@ _REPLIES = {"comment", "comments", "disqus"}
 # Elements that are main text inside an article, whatever their names.
 _PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    # A whole svg without another inside: there, an empty title or style may close itself.
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<!/)>[^<]*+(?:<(?!/?svg\b)[^<]*+)*+</svg\s*>"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -117,6 +123,22 @@ def _code(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _unseen_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """The place of the end tag for the place of every start tag of an unseen element that is closed."""
+    started: dict[str, list[int]] = {tag: [] for tag in _UNSEEN}
+    ends = {}
+    for i, token in enumerate(tokens):
+        places = started.get(token[3].lower()) if token[3] else None
+        if places is None:
+            continue
+        if not token[2]:
+            if not (token[3].lower() == "svg" and token[4].endswith("/")):
+                places.append(i)
+        elif places:
+            ends[places.pop()] = i
+    return ends
+
+
 def parse(page: str | None) -> Element:
     """The block elements of a page, tolerant of missing and crossed end tags.
 
@@ -132,13 +154,22 @@ def parse(page: str | None) -> Element:
             path[-1][1].inner.append(text)
         parts.clear()
 
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    ends, seen_from = None, 0
+    for i, token in enumerate(tokens):
+        if i < seen_from:
+            continue
         if token.start() > last:
             parts.append(page[last: token.start()])
         last = token.end()
         if not token[3]:
             continue
         tag = token[3].lower()
+        if tag in _UNSEEN and not token[2]:
+            ends = _unseen_ends(tokens) if ends is None else ends
+            if i in ends:
+                seen_from, last = ends[i] + 1, tokens[ends[i]].end()
+            continue
         if tag == "br":
             parts.append(" ")
         if tag not in _BLOCK:

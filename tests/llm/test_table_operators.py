@@ -155,6 +155,18 @@ def test_names_set_apart_only_what_they_name_as_a_whole():
     assert text("<article>kept<div class='ad'>no</div></article><div id='comments'><article>reply</article></div>") == ["kept"]
 
 
+def test_unseen_elements_hide_only_their_own_content():
+    text = lambda html: " ".join(html_text.parse(html).blocks(set()))
+    for start in ("<svg class='icon' />", "<svg>", "<select>", "<object data='x'>", "<template>", "<noscript>"):
+        assert text(f"<article>one {start} two<p>three</p></article><p>four</p>") == "one two three four"
+        tag = start.strip("<>").split()[0]
+        assert text(f"<p>one {start} two</p><p>three <{tag}>no<p>no</p></{tag}> four</p>") == "one two three four"
+        assert text(f"one <{tag}>no <{tag}>no</{tag}> no</{tag}> two") == "one two"
+    assert text("one <svg><title/><path d='M0'/><text>no</text></svg> two") == "one two"
+    assert text("one <script>never closed <p>no</p>") == "one"
+    assert text("one <title-bar>two</title-bar> <svg-icon></svg-icon>three") == "one two three"
+
+
 def test_url_rules_and_trust(spark):
     rules = [url_filter.Rule("allow", "good.test"), url_filter.Rule("block", "bad.test"), url_filter.Rule("block", "good.test", "/ads/")]
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
