@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import small, text_slices
 
-# Documents used for training, and the size of the frozen table of code lengths.
+# Documents used for training, and the size of the frozen table of code lengths for up to
+# TABLE_LANGUAGES languages.  Each further one adds its part, so that no language loses contexts.
 SAMPLE_DOCUMENTS = 20_000
 TABLE_BYTES = 24 << 20
+TABLE_LANGUAGES = 4
 # A context is kept when it was seen this often over all languages.
 LEAST_SEEN = 8
 
@@ -106,7 +108,7 @@ def freeze(languages: list[str], language: np.ndarray, gram: np.ndarray, count:
     shorter context.
     """
     context, symbol = gram // SYMBOLS, gram % SYMBOLS
-    most = table_bytes // (4 * SYMBOLS * len(languages))
+    most = table_bytes // (4 * SYMBOLS * min(len(languages), TABLE_LANGUAGES))
     table = np.full((1, SYMBOLS, len(languages)), 1 / SYMBOLS, np.float32)
     row_of = np.zeros(1, np.int64)  # the table row of every context of the current length
     for length in range(4):
@@ -128,8 +130,9 @@ def freeze(languages: list[str], language: np.ndarray, gram: np.ndarray, count:
         shorter[kept] = np.arange(len(kept)) + (len(table) if length else 0)
         table = np.concatenate([table, level]) if length else level
         row_of = shorter
-    bits = -np.log2(np.maximum(table, 1e-12))
-    return ContextTrees(languages, row_of.astype(np.int32), bits.reshape(-1, len(languages)))
+    np.log2(np.maximum(table, 1e-12, out=table), out=table)
+    np.negative(table, out=table)
+    return ContextTrees(languages, row_of.astype(np.int32), table.reshape(-1, len(languages)))
 
 
 def train(documents: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> ContextTrees:
@@ -167,7 +170,7 @@ def train(documents: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> ContextTrees:
 
 
 def shared(documents: DataFrame, trees: ContextTrees) -> Broadcast:
-    """The trees for all workers; their size is bounded by TABLE_BYTES."""
+    """The trees for all workers; TABLE_BYTES, and a part of it for each language above TABLE_LANGUAGES."""
     return documents.sparkSession.sparkContext.broadcast(trees)
 
 

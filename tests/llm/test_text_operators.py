@@ -87,6 +87,17 @@ def test_every_context_predicts_with_chances_that_sum_to_one():
     assert bits[0] < bits[1] / 2
 
 
+def test_more_languages_leave_every_language_its_contexts():
+    gram, count = np.unique(np.random.default_rng(3).integers(4, 12, (5000, 4)) @ language.SYMBOLS ** np.arange(4), return_counts=True)
+
+    def contexts(n):
+        own = np.repeat(np.arange(n), len(gram))
+        trees = language.freeze([f"l{i}" for i in range(n)], own, np.tile(gram, n), np.tile(count, n), table_bytes=1 << 18)
+        return len(trees.bits) // language.SYMBOLS
+
+    assert contexts(40) == contexts(4) > 100
+
+
 def test_toxicity_finds_unseen_documents_and_evidence(spark):
     """Made-up insults stand in for toxic words."""
     insult = lambda i: " ".join([prose(i), *(["blorgface", "snurfling"][: 1 + i % 2])])
