@@ -15,6 +15,7 @@ from pitwall.llm import (
     packing,
     quality,
     reply_trees,
+    resample,
     topk,
     toxicity,
     url_filter,
@@ -115,3 +116,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
+    return resample.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,28 @@ def stored(df: DataFrame) -> DataFrame:
     This cuts lineage on storage that every executor sees, and the reread table
     has a known size, so the planner broadcasts it only when it is small.
     """
+    return scratch_table(df).rows
+
+
+@dataclass(frozen=True)
+class ScratchTable:
+    """A table in a folder of its own under the shared folder, which its maker can remove."""
+
+    rows: DataFrame
+    path: str
+
+    def remove(self) -> None:
+        """Delete the folder; only for tables that no later result reads."""
+        spark = self.rows.sparkSession
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def scratch_table(df: DataFrame) -> ScratchTable:
+    """Like stored(), for a step of a loop that is needed only until the next one is stored."""
     path = store_root(df.sparkSession, "llm", uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return ScratchTable(df.sparkSession.read.schema(df.schema).parquet(path), path)
 
 
 def id_remainder(column: str, divisor: int) -> Column:
