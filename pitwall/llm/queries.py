@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
+    context_weighting,
     decontaminate,
     html_text,
     language,
@@ -20,6 +21,7 @@ from pitwall.llm import (
     toxicity,
     url_filter,
 )
+from pitwall.llm import vector_codes as compression
 from pitwall.llm.tables import id_remainder, read
 
 URL_RULES = [
@@ -121,3 +123,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
     return resample.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document; a tenth of the ids is held out of the training."""
+    documents = read(spark, data_dir, "documents")
+    held_out = id_remainder("doc_id", 10) == 0
+    scores = context_weighting.score(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Every vector as one hex byte per part, with its error and that of all vectors with its label."""
+    found, book = compression.compress(read(spark, data_dir, "embeddings"), "embedding", "vec_id", parts)
+    rows = found.select("row.vec_id", "row.label", "codes", "error")
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "its_label")
+    digits = F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0")))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("its_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(compression.digest(book, parts)).alias("codebooks_sha256"))
