@@ -1,16 +1,19 @@
-"""MLlib classifiers built from the model catalog's configured parameters.
+"""Classifiers built from the model catalog's configured parameters.
 
-The catalog names five models in three families.  Boosted-tree presets keep
-their configured rounds, learning rate, depth and sampling; a leaf budget maps to
-the depth whose full binary tree has at least that many leaves.  Unbounded
-forest depth maps to the deepest tree MLlib grows (30).
+The catalog names five models in three families: logistic regression and the
+forest are MLlib's, boosted trees those of ``boosting``.  The presets keep their
+configured rounds, learning rate, depth and sampling; a leaf budget maps to the
+depth whose full binary tree has at least that many leaves.  Unbounded forest
+depth maps to the deepest tree MLlib grows (30).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+
+from pitwall.operators.boosting import Boosting
 
 SEED = 42
 MAX_TREE_DEPTH = 30
@@ -35,7 +38,7 @@ def _num(params: dict[str, str | None], *names: str, default=None):
 
 def build_estimator(name: str, family: str, params: dict[str, str | None], weight_col: str,
                     n_weight: float, features: str = "features", label: str = "is_winner"):
-    """An MLlib estimator for a catalog row; raises for an unknown family.
+    """An MLlib estimator for a catalog row of the other families; raises for an unknown family.
 
     ``n_weight`` is the total training weight, which turns the inverse
     regularization strength C into MLlib's per-weight penalty.
@@ -55,17 +58,16 @@ def build_estimator(name: str, family: str, params: dict[str, str | None], weigh
             minInstancesPerNode=int(_num(params, "min_samples_leaf", default=1)),
             featureSubsetStrategy="sqrt", seed=SEED, **common,
         )
-    if family == "boosted_trees":
-        rounds = _num(params, "n_estimators", "iterations", default=100)
-        depth = _num(params, "max_depth", "depth")
-        leaves = _num(params, "num_leaves")
-        if depth is None:
-            depth = math.ceil(math.log2(leaves)) if leaves else 6
-        sample = _num(params, "subsample", default=1.0)
-        cols = _num(params, "colsample_bytree")
-        return GBTClassifier(
-            maxIter=int(rounds), stepSize=_num(params, "learning_rate", default=0.1), maxDepth=int(depth),
-            subsamplingRate=sample, featureSubsetStrategy="all" if cols is None else repr(cols),
-            lossType="logistic", seed=SEED, **common,
-        )
     raise ValueError(f"unknown model family {family!r} for model {name!r}")
+
+
+def boosting_settings(params: dict[str, str | None]) -> Boosting:
+    """Settings of a boosted-tree preset."""
+    depth, leaves = _num(params, "max_depth", "depth"), _num(params, "num_leaves")
+    if depth is None:
+        depth = math.ceil(math.log2(leaves)) if leaves else 6
+    return Boosting(
+        rounds=int(_num(params, "n_estimators", "iterations", default=100)), rate=_num(params, "learning_rate", default=0.1),
+        depth=int(depth), row_share=_num(params, "subsample", default=1.0), column_share=_num(params, "colsample_bytree", default=1.0),
+        seed=SEED,
+    )

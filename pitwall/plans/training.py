@@ -25,11 +25,12 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators import boosting
 from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
 from pitwall.operators import preprocess as pp
 from pitwall.operators import results as rs
-from pitwall.operators.models import MODEL_FAMILIES, build_estimator
+from pitwall.operators.models import MODEL_FAMILIES, boosting_settings, build_estimator
 from pitwall.plans.features import build_feature_table
 from pitwall.session import store_root
 from pitwall.sources.stores import file_identity, new_attempt, path_exists, publish, published
@@ -205,9 +206,13 @@ def catalog_rows(catalog: DataFrame) -> list[dict]:
     ]
 
 
-def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[str, float]) -> PipelineModel:
+def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[str, float],
+              progress: str | None = None) -> PipelineModel:
     """Fit one catalog model on the training rows; returns preprocessing and model as one pipeline.
 
+    Boosted trees keep their finished rounds in the folder ``progress`` and go on
+    from those it holds.
+
     The assembled features are stored first, so the many small jobs of a fit do
     not carry the feature plan.  Rows are dealt to a number of partitions that
     depends on the data alone and sorted by key, so that row sampling, and with
@@ -218,12 +223,17 @@ def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[
         w_pos, w_neg = weights["weight_pos"], weights["weight_neg"]
     else:
         w_pos, w_neg = weights["pos_weight"], 1.0
-    total = w_pos * weights["n_pos"] + w_neg * weights["n_neg"]
-    estimator = build_estimator(entry["model"], family, entry["params"], "__w", total)
     stages = preprocessing_stages(prep, train, scaled=(family == "logistic_regression"))
     ready = PipelineModel(stages).transform(with_weights(train, w_pos, w_neg))
     parts = -(-weights["n_train"] // FIT_ROWS_PER_PARTITION)
-    rows = ready.repartition(parts, *ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS).select("features", TARGET, "__w")
+    rows = ready.repartition(parts, *EVENT_RACE).sortWithinPartitions(*ID_COLUMNS)
+    if family == "boosted_trees":
+        named = rows.select("features", F.col(TARGET).alias("label"), F.col("__w").alias("weight"), F.xxhash64(*EVENT_RACE).alias("race"))
+        folder = progress or new_attempt(store_root(train.sparkSession, "boosting"))
+        return PipelineModel([*stages, boosting.fit(named, boosting_settings(entry["params"]), folder)])
+    total = w_pos * weights["n_pos"] + w_neg * weights["n_neg"]
+    estimator = build_estimator(entry["model"], family, entry["params"], "__w", total)
+    rows = rows.select("features", TARGET, "__w")
     return PipelineModel([*stages, estimator.fit(rows.checkpoint(eager=True))])
 
 
@@ -300,7 +310,7 @@ def train_one(spark: SparkSession, run: TrainedRun, entry: dict) -> str:
     if not published(spark, folder):
         attempt = new_attempt(folder)
         prep, weights = load_preprocessing(spark, run)
-        model = fit_model(entry, stored_split(spark, run, "train"), prep, weights)
+        model = fit_model(entry, stored_split(spark, run, "train"), prep, weights, run.path("rounds", entry["model"]))
         model.write().save(os.path.join(attempt, "model"))
         rows = spark.read.parquet(os.path.join(run.base, "splits")).where(F.col("split") != "train")
         score_rows(model, entry["model"], rows, carry=("split",)).write.parquet(os.path.join(attempt, "raw"))
@@ -336,7 +346,7 @@ def check_entries(entries: list[dict]) -> list[dict]:
 
 
 # Bumped whenever training changes what a stored run contains.
-RUN_FORMAT = "3"
+RUN_FORMAT = "4"
 
 
 def run_fingerprint(spark: SparkSession, data_dir: str) -> str:
