@@ -61,13 +61,13 @@ def build_estimator(name: str, family: str, params: dict[str, str | None], weigh
     raise ValueError(f"unknown model family {family!r} for model {name!r}")
 
 
-def boosting_settings(params: dict[str, str | None]) -> Boosting:
-    """Settings of a boosted-tree preset."""
+def boosting_settings(family: str, params: dict[str, str | None]) -> Boosting:
+    """Settings of a boosted-tree preset, or of trees that rank a race's entrants."""
     depth, leaves = _num(params, "max_depth", "depth"), _num(params, "num_leaves")
     if depth is None:
         depth = math.ceil(math.log2(leaves)) if leaves else 6
     return Boosting(
         rounds=int(_num(params, "n_estimators", "iterations", default=100)), rate=_num(params, "learning_rate", default=0.1),
         depth=int(depth), row_share=_num(params, "subsample", default=1.0), column_share=_num(params, "colsample_bytree", default=1.0),
-        seed=SEED,
+        seed=SEED, **(dict(objective="race", least_weight=0.1) if family == "race_ranker" else {}),
     )

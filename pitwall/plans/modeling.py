@@ -29,7 +29,7 @@ PREDICTION_ENTRANT = ["series_id", "event_code", "driver_number"]
 PREDICTION_RACE = ["series_id", "event_code"]
 
 
-def _table(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.training_table(
         read_table(spark, data_dir, "lap_times"),
         read_table(spark, data_dir, "session_results"),
@@ -38,7 +38,7 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = tr.split_table(_table(spark, data_dir))
+    split = tr.split_table(labelled_table(spark, data_dir))
     return split.where(F.col("split") == "train")
 
 
@@ -48,13 +48,13 @@ def _prep(spark: SparkSession, data_dir: str) -> tr.Preprocessing:
 
 def infer_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical and numeric feature columns with their position in each role."""
-    roles = pp.infer_feature_roles(_table(spark, data_dir), exclude=(tr.TARGET, tr.GROUP))
+    roles = pp.infer_feature_roles(labelled_table(spark, data_dir), exclude=(tr.TARGET, tr.GROUP))
     return roles.table(spark)
 
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation or test for every event of the feature table."""
-    return pp.split_events(_table(spark, data_dir), tr.SPLIT_KEY)
+    return pp.split_events(labelled_table(spark, data_dir), tr.SPLIT_KEY)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

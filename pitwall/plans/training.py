@@ -30,6 +30,7 @@ from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
 from pitwall.operators import preprocess as pp
 from pitwall.operators import results as rs
+from pitwall.operators import scores as sc
 from pitwall.operators.models import MODEL_FAMILIES, boosting_settings, build_estimator
 from pitwall.plans.features import build_feature_table
 from pitwall.session import store_root
@@ -227,10 +228,10 @@ def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[
     ready = PipelineModel(stages).transform(with_weights(train, w_pos, w_neg))
     parts = -(-weights["n_train"] // FIT_ROWS_PER_PARTITION)
     rows = ready.repartition(parts, *EVENT_RACE).sortWithinPartitions(*ID_COLUMNS)
-    if family == "boosted_trees":
+    if family in ("boosted_trees", "race_ranker"):
         named = rows.select("features", F.col(TARGET).alias("label"), F.col("__w").alias("weight"), F.xxhash64(*EVENT_RACE).alias("race"))
         folder = progress or new_attempt(store_root(train.sparkSession, "boosting"))
-        return PipelineModel([*stages, boosting.fit(named, boosting_settings(entry["params"]), folder)])
+        return PipelineModel([*stages, boosting.fit(named, boosting_settings(family, entry["params"]), folder)])
     total = w_pos * weights["n_pos"] + w_neg * weights["n_neg"]
     estimator = build_estimator(entry["model"], family, entry["params"], "__w", total)
     rows = rows.select("features", TARGET, "__w")
@@ -238,13 +239,16 @@ def fit_model(entry: dict, train: DataFrame, prep: Preprocessing, weights: dict[
 
 
 def score_rows(model: PipelineModel, name: str, rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Positive-class probability of each row under one model, with its keys and label."""
+    """Positive-class probability of each row under one model, with its keys and label.
+
+    Scores of a model without probabilities are scaled to 0-1 within each race.
+    """
     out = model.transform(rows)
     label = F.col(TARGET).cast("int") if TARGET in rows.columns else F.lit(None).cast("int")
-    return out.select(
-        *carry, F.lit(name).alias("model"), *ID_COLUMNS, label.alias("y_true"),
-        vector_to_array("probability").getItem(1).alias("proba"),
-    )
+    keys = [*carry, F.lit(name).alias("model"), *ID_COLUMNS, label.alias("y_true")]
+    if "probability" in out.columns:
+        return out.select(*keys, vector_to_array("probability").getItem(1).alias("proba"))
+    return sc.minmax_scores(out.select(*keys, "score"), "score", "proba", EVENT_RACE).drop("score")
 
 
 def fit_calibration(kind: str | None, raw: DataFrame, name: str, path: str) -> None:
@@ -349,13 +353,13 @@ def check_entries(entries: list[dict]) -> list[dict]:
 RUN_FORMAT = "4"
 
 
-def run_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of a training run: its input files with sizes and times, the catalog rows and the run format."""
+def run_fingerprint(spark: SparkSession, data_dir: str, catalog: bool = True) -> str:
+    """Identity of a training run: its input files with sizes and times, the run format, and the catalog rows if it uses them."""
     parts = [RUN_FORMAT]
     for t in ("lap_times", "session_results", "weather_samples"):
         parts += sorted(file_identity(spark, x) for x in read_table(spark, data_dir, t, check=False).inputFiles())
-    catalog = read_table(spark, data_dir, "model_catalog").orderBy("model").collect()
-    parts += [repr(r.asDict(recursive=True)) for r in catalog]
+    if catalog:
+        parts += [repr(r.asDict(recursive=True)) for r in read_table(spark, data_dir, "model_catalog").orderBy("model").collect()]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 

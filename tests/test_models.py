@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
+from pitwall.plans import calibrations, ranking
 from pitwall.plans import training as tr
 from pitwall.sources.stores import new_attempt, publish, published
 from pitwall.sources.tables import read_table
@@ -162,3 +163,23 @@ def test_isotonic_is_monotone(spark):
     fitted = [r["calibrated"] for r in cal.fit_isotonic(s, ["m"]).orderBy("proba").collect()]
     assert all(0.0 <= x <= 1.0 for x in fitted)
     assert all(a <= b + 1e-12 for a, b in zip(fitted, fitted[1:]))
+
+
+def test_calibrations_compared_on_unseen_events(spark, run):
+    rows = {(r["model"], r["method"]): r for r in calibrations.compare(spark, run, ["random_forest", "xgboost"]).collect()}
+    assert set(rows) == {(m, c) for m in ("random_forest", "xgboost") for c in calibrations.METHODS}
+    raw = mt.probability_losses(tr.stored_scores(spark, run, "test", score="raw")).collect()
+    for r in raw:
+        if r["model"] != "logistic_regression":
+            assert rows[r["model"], "none"]["brier"] == pytest.approx(r["brier"])
+    assert all(rows[m, "isotonic"]["brier_val"] <= rows[m, "none"]["brier_val"] + 1e-9 for m in ("random_forest", "xgboost"))
+    assert len({r["n_test"] for r in rows.values()}) == 1
+
+
+def test_a_model_without_probabilities_scores_within_0_and_1(spark, run):
+    """It trains, is stored and scores like the others; each race's best entrant gets about 1."""
+    entry = {**ranking.RANKER, "params": {"n_estimators": "20"}}
+    other = tr.TrainedRun(new_root(), run.base)
+    scores = spark.read.parquet(os.path.join(tr.train_one(spark, other, entry), "scores"))
+    best = scores.groupBy("split", *tr.EVENT_RACE).agg(F.min("proba").alias("low"), F.max("proba").alias("high")).collect()
+    assert best and all(r["low"] == 0 and 0.99 < r["high"] <= 1 for r in best)
