@@ -13,6 +13,7 @@ from pitwall.operators import quali_sheet as qs
 from pitwall.session import store_root
 from pitwall.sources import landing, manifest
 from pitwall.sources.schemas import SESSION_KEY, SESSION_MANIFEST
+from pitwall.sources.stores import new_attempt
 from pitwall.sources.tables import read_table, scan_session_tables as scan_raw, table_path
 
 SK = list(SESSION_KEY)
@@ -46,7 +47,7 @@ def impute_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _store(spark, data_dir, "imputed")
     filled = im.impute_laps(read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "session_results"))
     filled = filled.checkpoint(eager=True)
-    lp.unmatched_lap_counts(filled).write.mode("overwrite").parquet(os.path.join(root, "laps_without_driver"))
+    lp.unmatched_lap_counts(filled).write.parquet(new_attempt(os.path.join(root, "laps_without_driver")))
     landing.replace_sessions_any(spark, im.as_duration_text(filled, im.LAP_DURATIONS), os.path.join(root, "laps_imputed"))
     return filled.select(
         *SK, "DriverNumber", "Abbreviation", *im.LAP_DURATIONS.values(), *im.LAP_NUMERICS

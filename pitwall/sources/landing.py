@@ -1,14 +1,10 @@
 """Landing session tables in a store and reporting what landed.
 
-Storage is partitioned by ``(series_id, year)`` rather than by full session:
-at millions of sessions a directory per session would swamp the file system,
-while a series-year directory holds a bounded number of rounds.  Inside a
-partition, files are sorted by round and session so row-group statistics prune
-reads of single events.  Re-landing a session replaces its rows: the affected
-partitions are rewritten from their kept sessions plus the new rows, staged
-through a reliable checkpoint so the job never reads and overwrites the same
-files, and written with dynamic partition overwrite so a stopped job leaves the
-earlier partition contents in place and a rerun gives the same result.
+Stores are partitioned by ``(series_id, year)`` rather than by full session: at
+millions of sessions a directory per session would swamp the file system, while a
+series-year directory holds a bounded number of rounds.  Re-landing a session
+replaces its rows for later readers; what was read before stays as it is (see
+``versions``).
 """
 
 from __future__ import annotations
@@ -20,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.sources.schemas import SESSION_KEY, SESSION_MANIFEST, SESSION_RESULTS, LAP_TIMES, WEATHER_SAMPLES
-from pitwall.sources.stores import path_exists
+from pitwall.sources.stores import new_attempt
+from pitwall.sources.versions import add_batch, read_latest
 
 SK = list(SESSION_KEY)
-STORE_PARTITIONS = ("series_id", "year")
 
 # The lap columns the feature jobs use, after the session key.
 LAP_COLUMNS = (
@@ -64,7 +60,7 @@ PROCESSED_RESULTS = _project(
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a landed table back under its schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_latest(spark, path, schema, SK)
 
 
 def read_sessions(spark: SparkSession, path: str, schema: T.StructType, landed: DataFrame) -> DataFrame:
@@ -74,31 +70,16 @@ def read_sessions(spark: SparkSession, path: str, schema: T.StructType, landed:
 
 def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
     """Store ``rows`` so that each session in them replaces that session's stored rows."""
-    rows = rows.select(*schema.fieldNames())
-    if path_exists(spark, path):
-        stored = read_store(spark, path, schema)
-        touched = rows.select(*STORE_PARTITIONS).distinct()
-        sessions = rows.select(*SK).distinct()
-        kept = stored.join(touched, list(STORE_PARTITIONS), "left_semi").join(sessions, SK, "left_anti")
-        rows = kept.unionByName(rows).checkpoint(eager=True)
-    (
-        rows.repartition("series_id", "year", "round")
-        .sortWithinPartitions(*STORE_PARTITIONS, "round", "session")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STORE_PARTITIONS)
-        .parquet(path)
-    )
+    add_batch(rows.select(*schema.fieldNames()), path, SK)
 
 
 def landed_counts(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Rows stored per session and landed table, for the sessions in ``tables``."""
     parts = []
     for table, (_, schema) in LANDED_TABLES.items():
-        p = os.path.join(root, table)
-        if table in tables and path_exists(spark, p):
+        if table in tables:
             parts.append(
-                read_sessions(spark, p, schema, tables[table]).groupBy(*SK).agg(F.count(F.lit(1)).alias("rows"))
+                read_sessions(spark, os.path.join(root, table), schema, tables[table]).groupBy(*SK).agg(F.count(F.lit(1)).alias("rows"))
                 .select(*SK, F.lit(table).alias("table"), "rows")
             )
     if not parts:
@@ -127,8 +108,8 @@ def ingest_sessions(spark: SparkSession, tables: dict[str, DataFrame], manifest:
         .select(*SK, F.lit("ERROR").alias("table"), F.lit(0).cast("long").alias("rows"))
     )
     report = counts.unionByName(failed)
-    out = os.path.join(root, "manifest")
-    report.write.mode("overwrite").parquet(out)
+    out = new_attempt(os.path.join(root, "manifest"))
+    report.write.parquet(out)
     return spark.read.schema(MANIFEST_OUT).parquet(out)
 
 

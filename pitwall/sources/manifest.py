@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.schemas import EVENT_KEY, MANIFEST_REQUIRED, SESSION_MANIFEST
-from pitwall.sources.tables import table_path
+from pitwall.sources.stores import new_attempt
 
 EK = list(EVENT_KEY)
 
@@ -52,9 +52,10 @@ def read_manifests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stitch_manifests(spark: SparkSession, location: str, out_path: str) -> DataFrame:
-    """Store the global manifest read from ``location`` and return the stored rows."""
-    read_manifests(spark, location).write.mode("overwrite").parquet(out_path)
-    return spark.read.schema(SESSION_MANIFEST).parquet(out_path)
+    """Store the global manifest read from ``location`` in a new folder under ``out_path`` and return the stored rows."""
+    stored = new_attempt(out_path)
+    read_manifests(spark, location).write.parquet(stored)
+    return spark.read.schema(SESSION_MANIFEST).parquet(stored)
 
 
 def discover_events(manifest: DataFrame) -> DataFrame:
@@ -79,6 +80,3 @@ def event_inputs(manifest: DataFrame) -> DataFrame:
         )
     return m.groupBy(*EK).agg(*aggs)
 
-
-def manifest_path(data_dir: str) -> str:
-    return table_path(data_dir, "session_manifest")

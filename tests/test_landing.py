@@ -1,12 +1,12 @@
-"""Stores keep what they hold: sessions are replaced one by one, and a failed read never counts as an empty store."""
+"""Stores keep what they hold: sessions are replaced one by one, and earlier results stay readable."""
 
 import os
 import tempfile
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from pitwall.plans import cleaning
 from pitwall.sources import landing
 from pitwall.sources.schemas import SESSION_RESULTS
 from pitwall.sources.tables import read_table
@@ -34,14 +34,25 @@ def test_landing_again_replaces_a_session(spark, results):
     assert stored(spark, path).count() == 1 + others.count()
 
 
-def test_a_failed_read_leaves_the_store_as_it_is(spark, results):
+def test_landing_never_changes_older_files_and_a_damaged_one_is_an_error(spark, results):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "results")
     landing.replace_sessions(spark, results, path, SESSION_RESULTS)
     # A file damaged on purpose.
-    folder = next(d for d, _, names in os.walk(path) if any(x.endswith(".parquet") for x in names))
+    folder = next(d for d, _, names in os.walk(path) if "year=" in d and any(x.endswith(".parquet") for x in names))
     with open(os.path.join(folder, "part-damaged.parquet"), "wb") as f:
         f.write(b"PAR1 no footer")
-    before = sorted(os.path.join(d, x) for d, _, names in os.walk(path) for x in names)
-    with pytest.raises(Py4JJavaError):
-        landing.replace_sessions(spark, results.limit(5), path, SESSION_RESULTS)
-    assert sorted(os.path.join(d, x) for d, _, names in os.walk(path) for x in names) == before
+    files = lambda: {os.path.join(d, x): os.path.getmtime(os.path.join(d, x)) for d, _, names in os.walk(path) for x in names}
+    before = files()
+    landing.replace_sessions(spark, results.limit(5), path, SESSION_RESULTS)
+    assert before.items() < files().items()
+    with pytest.raises(Exception, match="part-damaged"):
+        stored(spark, path).collect()
+
+
+@pytest.mark.parametrize("job", [cleaning.stitch_manifests, cleaning.select_result_columns, cleaning.select_lap_columns, cleaning.ingest_sessions])
+def test_a_second_run_leaves_the_first_result_readable(spark, data_root, job):
+    data = os.path.join(data_root, "sf0.001")
+    first = job(spark, data)
+    second = job(spark, data)
+    rows = [sorted(map(repr, x.collect())) for x in (first, second)]
+    assert rows[0] and rows[0] == rows[1]
