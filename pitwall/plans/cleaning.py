@@ -11,7 +11,7 @@ from pitwall.operators import impute as im
 from pitwall.operators import laps as lp
 from pitwall.operators import quali_sheet as qs
 from pitwall.session import store_root
-from pitwall.sources import landing, manifest
+from pitwall.sources import exports, landing, manifest
 from pitwall.sources.schemas import SESSION_KEY, SESSION_MANIFEST
 from pitwall.sources.stores import new_attempt
 from pitwall.sources.tables import read_table, scan_session_tables as scan_raw, table_path
@@ -122,3 +122,9 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     man = read_table(spark, data_dir, "session_manifest")
     return landing.ingest_sessions(spark, tables, man, _store(spark, data_dir, "raw"))
+
+
+def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all exported CSV files and report on each of them."""
+    files, man = (read_table(spark, data_dir, t) for t in ("export_files", "session_manifest"))
+    return exports.land_exports(spark, files, man, _store(spark, data_dir, "exports"))

@@ -62,6 +62,8 @@ SESSION_MANIFEST = _struct(
     + [("table", _S), ("rows", _L), ("path", _S), ("ingested_at", T.TimestampNTZType())]
 )
 
+EXPORT_FILES = _struct([("series_id", _L), ("path", _S), ("content", _S)])
+
 QUALI_SHEETS = _struct(
     [
         ("series_id", _L), ("event_code", _S), ("POS", _I), ("NO", _I), ("DRIVER", _S),
@@ -93,6 +95,7 @@ TABLES: dict[str, T.StructType] = {
     "session_results": SESSION_RESULTS,
     "weather_samples": WEATHER_SAMPLES,
     "session_manifest": SESSION_MANIFEST,
+    "export_files": EXPORT_FILES,
     "quali_sheets": QUALI_SHEETS,
     "prediction_log": PREDICTION_LOG,
     "model_catalog": MODEL_CATALOG,
