@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer
 
 from pitwall.llm.batches import small
 from pitwall.llm.tables import stored
@@ -40,19 +39,29 @@ _REMEMBERED = 700_000
 _IDLE_SECONDS = 8
 
 
+# Byte-level vocabularies write bytes that have no visible Latin-1 character as those from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SYMBOLS = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
+
+def _byte_symbols(text: str) -> str:
+    """A text's UTF-8 bytes in the characters that a byte-level vocabulary is written in."""
+    return text.encode().decode("latin-1").translate(_SYMBOLS)
+
+
 class CachedTokenizer:
     """Token ids of whole texts under a byte-level BPE vocabulary, remembering the ids of words.
 
     The vocabulary's splitter always cuts before a single space, and between
-    letters and punctuation.  So the ids of a text are those of its
-    space-separated words in a row, each with the space before it, and a word of
-    letters with punctuation behind needs no search for further cuts.
+    letters, punctuation and single line breaks.  So the ids of a text are those of
+    its space-separated words in a row, each with the space before it, and lines of
+    letters with punctuation behind need no search for further cuts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.unsplit = Tokenizer.from_file(path)
-        self.unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merge = self.tokenizer.model.tokenize
+        self.line_break = [x.id for x in self.merge(_byte_symbols("\n"))]
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.idle: Timer | None = None
         self.clear()
@@ -61,8 +70,23 @@ class CachedTokenizer:
         self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.start = np.zeros(_REMEMBERED, np.int64)
+        self.texts = np.zeros(_REMEMBERED, np.int32)  # how many texts each word was looked up for
         self.used = 0
 
+    def forget_rare(self) -> None:
+        """Make room for new words: keep those of several texts, the most frequent half at most."""
+        known = len(self.place)
+        texts = self.texts[:known]
+        least = max(2, int(np.partition(texts, known // 2)[known // 2]) + 1)
+        kept = np.flatnonzero(texts >= least)
+        words, texts = list(self.place), texts[kept]
+        start, length = self.start[kept], self.start[kept + 1] - self.start[kept]
+        ends = np.cumsum(length)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends + length, length)] if len(kept) else self.ids[:0]
+        self.clear()
+        self._add([words[i] for i in kept], ids, length)
+        self.texts[: len(kept)] = texts // 2
+
     @contextmanager
     def in_use(self) -> Iterator[CachedTokenizer]:
         """Keep what is remembered for the worker's next task, but free it if none comes soon."""
@@ -76,44 +100,58 @@ class CachedTokenizer:
             self.idle.daemon = True
             self.idle.start()
 
-    def _add(self, words: list[str], found: Encoding, owner: np.ndarray) -> None:
-        """Remember words; ``owner`` maps the encoded parts to them."""
-        ids = np.array(found.ids, np.uint32)
-        sizes = np.bincount(owner[np.array(found.word_ids, np.int64)], minlength=len(words))
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember words; their ids follow one another, ``sizes`` many each."""
         first, self.used = self.used, self.used + len(ids)
         if self.used > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
         self.ids[first: self.used] = ids
         known = len(self.place)
         if known + len(words) >= len(self.start):
-            self.start = np.concatenate([self.start, np.zeros(max(len(self.start), len(words)), np.int64)])
+            self.start, self.texts = (
+                np.concatenate([x, np.zeros(max(len(x), len(words)), x.dtype)]) for x in (self.start, self.texts))
         self.start[known + 1: known + 1 + len(words)] = first + np.cumsum(sizes)
         self.place.update(zip(words, range(known, known + len(words)), strict=True))
 
+    def _merged(self, word: str, before: str = "Ġ") -> list[int] | None:
+        """Ids of lines of letters with punctuation behind them, after a space; None for other words."""
+        ids = []
+        for line in word.split("\n"):
+            letters = line.rstrip(_PUNCTUATION)
+            if not letters.isalpha():
+                return None
+            if ids:
+                ids += self.line_break
+            ids += [x.id for x in self.merge(before + (letters if letters.isascii() else _byte_symbols(letters)))]
+            if letters != line:
+                ids += [x.id for x in self.merge(line[len(letters):])]
+            before = ""
+        return ids
+
     def learn(self, words: set[str]) -> None:
-        plain, parts, owner, other = [], [], [], []
+        plain, ids, sizes, other = [], [], [], []
         for word in words:
-            letters = word.rstrip(_PUNCTUATION)
-            if not letters.isalpha():
+            own = self._merged(word)
+            if own is None:
                 other.append(word)
-                continue
-            owner.append(len(plain))
-            parts.append(" " + letters)
-            if letters != word:
-                owner.append(len(plain))
-                parts.append(word[len(letters):])
-            plain.append(word)
+            else:
+                plain.append(word)
+                ids += own
+                sizes.append(len(own))
         if plain:
-            self._add(plain, self.unsplit.encode(parts, is_pretokenized=True, add_special_tokens=False), np.array(owner))
+            self._add(plain, np.array(ids, np.uint32), np.array(sizes))
         if other:
             spaced = [" " + x for x in other]
             found = self.tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-            self._add(other, found, np.arange(len(other)))
+            self._add(other, np.array(found.ids, np.uint32), np.bincount(found.word_ids, minlength=len(other)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         first, *words = text.split(" ")
-        ids = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.uint32)
+        ids = self._merged(first, "")
+        if ids is None:
+            ids = self.tokenizer.encode(first, add_special_tokens=False).ids
+        ids = np.array(ids, np.uint32)
         if not words:
             return ids
         # Runs of spaces and control strings of the vocabulary reach over words.
@@ -122,9 +160,13 @@ class CachedTokenizer:
         place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         if place.min() < 0:
             if len(self.place) > _REMEMBERED:
-                self.clear()
-            self.learn({x for x in words if x not in self.place})
-            place = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+                self.forget_rare()
+                place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+            missed = np.flatnonzero(place < 0)
+            new = [words[i] for i in missed.tolist()]
+            self.learn(set(new))
+            place[missed] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
+        self.texts[place] += 1
         start = self.start[place]
         length = self.start[place + 1] - start
         ends = np.cumsum(length)
