@@ -118,6 +118,11 @@ def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.driver_form(rs.standardize_results(rs.race_rows(_results(spark, data_dir))))
 
 
+def teammate_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race entrant's gaps to their teammates before the start, and earlier duels won."""
+    return fm.teammate_form(rs.standardize_results(rs.race_rows(_results(spark, data_dir))), quali_features(spark, data_dir))
+
+
 def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race results labelled with ``is_winner``."""
     std = rs.derive_label(rs.standardize_results(rs.race_rows(_results(spark, data_dir))))

@@ -10,9 +10,10 @@ import pandas as pd
 
 from pitwall.plans import cleaning, features, modeling, scoring
 from pitwall.sources.schemas import TABLES
+from pitwall.streaming import live_order
 
 # Query name -> job; the feature table's job has a shorter name than its query.
-JOB_MODULES = (features, cleaning, scoring, modeling)
+JOB_MODULES = (features, cleaning, scoring, modeling, live_order)
 ALIASES = {"build_feature_table": features.feature_table}
 
 

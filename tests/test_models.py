@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import calibration as cal
 from pitwall.operators import metrics as mt
-from pitwall.plans import calibrations, ranking
+from pitwall.plans import calibrations, importance, ranking
 from pitwall.plans import training as tr
 from pitwall.sources.stores import new_attempt, publish, published
 from pitwall.sources.tables import read_table
@@ -183,3 +183,33 @@ def test_a_model_without_probabilities_scores_within_0_and_1(spark, run):
     scores = spark.read.parquet(os.path.join(tr.train_one(spark, other, entry), "scores"))
     best = scores.groupBy("split", *tr.EVENT_RACE).agg(F.min("proba").alias("low"), F.max("proba").alias("high")).collect()
     assert best and all(r["low"] == 0 and 0.99 < r["high"] <= 1 for r in best)
+
+
+def test_shuffling_deals_out_every_value_once_and_changes_one_column(spark):
+    rows = spark.range(50).select(F.col("id").alias("a"), F.when(F.col("id") > 5, -F.col("id")).alias("b"), F.lit("x").alias("c"))
+    dealt = importance.with_donors(rows, ["a", "b"], repeats=2).checkpoint(eager=True)
+    found = importance.shuffled_copies(dealt, ["a", "b"]).toPandas()
+    assert len(found) == 50 * 2 * 2
+    own = sorted(rows.toPandas()["a"])
+    orders = set()
+    for _, copy in found.groupby(["repeat", "shuffled"]):
+        assert sorted(copy["a"]) == own and copy["b"].isna().sum() == 6
+        orders.add(tuple(copy.sort_values("b")["a"]))
+    assert len(orders) > 2
+    again = importance.with_donors(rows.repartition(7), ["a", "b"], repeats=2)
+    assert dealt.exceptAll(again).isEmpty()
+
+
+def test_importances_rise_from_the_stored_loss_and_unused_features_have_none(spark, run):
+    prep, _ = tr.load_preprocessing(spark, run)
+    used = {source for _, _, source in prep.layout()}
+    losses = {r["model"]: r["log_loss"] for r in mt.probability_losses(tr.stored_scores(spark, run, "test")).collect()}
+    test = tr.stored_split(spark, run, "test")
+    constant = [c for c in used if test.select(c).distinct().count() == 1]
+    for name in ("logistic_regression", "xgboost"):
+        rows = spark.read.parquet(importance.model_importance(spark, run, name)).orderBy("rank").collect()
+        assert sorted(r["column"] for r in rows) == sorted(prep.roles.categorical + prep.roles.numeric)
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(r["log_loss"] == pytest.approx(losses[name]) for r in rows)
+        assert all(abs(r["importance"]) < 1e-9 for r in rows if r["column"] not in used or r["column"] in constant)
+        assert rows[0]["importance"] > 0
