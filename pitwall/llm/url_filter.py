@@ -1,10 +1,13 @@
 """URL filtering by explicit rules and by trust that flows over links between hosts.
 
 Rules decide the pages they fit.  For the rest, hosts that rules allow as a whole
-are trusted seeds and hosts with blocked pages are distrusted ones.  Trust
-follows links from the trusted seeds; distrust follows them backwards, since who
-links to a bad host is suspect.  Both are personalised PageRanks over host
-edges, and a host is blocked when distrust outweighs trust by a margin.
+are trusted seeds, and hosts with blocked pages are distrusted ones as far as
+their pages are blocked.  Trust follows links from the trusted seeds; distrust
+follows them backwards, since who links to a bad host is suspect.  Both are
+personalised PageRanks over host edges, taken as shares of the rank that all hosts
+as seeds would give.  A host is blocked when distrust outweighs trust by a margin.
+Links and blocked pages count as shares of a host's pages, so verdicts do not
+depend on how much of a site was crawled.
 """
 
 from __future__ import annotations
@@ -19,13 +22,15 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import small
 from pitwall.llm.html_text import host_of
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import scratch_table, stored
 
 # Share of a host's rank that follows links; the rest returns to the seeds.
 DAMPING = 0.85
-ROUNDS = 12
-# Ranks are relative to the seeds' mean share; a host is blocked when distrust less trust exceeds this.
-BLOCK_ABOVE = 0.05
+# Ranks have settled when a few more rounds add less than this share of their sum.
+TOLERANCE = 0.001
+ROUNDS_STORED = 4
+# A host is blocked when its distrust less its trust, each from 0 to 1, exceeds this.
+BLOCK_ABOVE = 0.4
 
 
 @dataclass(frozen=True)
@@ -64,10 +69,10 @@ _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s>]
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """(src, dst, weight): links between hosts, by the number of pages that hold them.
+    """(src, dst, weight): links between hosts, by the share of the source's pages that hold them.
 
-    A host and its parent domain also vouch for each other, with the weight of
-    one page, as they are usually run together.
+    A host and its parent domain also vouch for each other, as if every page held
+    that link, since they are usually run together.
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,54 +82,73 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
     rows = pages.select(host_of("url").alias("host"), "html")
     links = rows.mapInArrow(linked, "host string, links array<string>").select(F.col("host").alias("src"), F.explode("links").alias("dst"))
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    family = rows.select("host").distinct().select(F.col("host").alias("src"), parent.alias("dst"))
+    sizes = rows.groupBy(F.col("host").alias("src")).agg(F.count("*").alias("pages"))
+    links = links.groupBy("src", "dst").agg(F.count("*").alias("n")).join(sizes, "src")
+    parent = F.regexp_extract("src", r"^[^.]+\.(.+\..+)$", 1)
+    family = sizes.select("src", parent.alias("dst"), F.lit(1.0).alias("weight"))
     return (
-        links.unionByName(family).unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+        links.select("src", "dst", (F.col("n") / F.col("pages")).alias("weight")).unionByName(family)
+        .unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+        .where("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     )
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, rank): visits of a walk that starts at the seeds and follows ``edges``, as multiples of a seed's share.
+def personalised_rank(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Visits of walks that start at the seeds and follow ``edges``, for every host they reach.
 
-    ``seeds`` has one row per host.  Every round joins ranks with edges and sums
-    them by target with map-side partial sums; ranks are stored every few
-    rounds, so a lost executor repeats little.
+    ``seeds`` has one row per host, and per walk a column with the host's weight as
+    its start; the result has the same columns.  Every round joins ranks with edges
+    and sums them by target with map-side partial sums.  Ranks only grow, so their
+    sums tell when they have settled; each further round adds at most ``DAMPING`` of
+    the one before.  They are stored every few rounds, so a lost executor repeats little.
     """
+    walks = [c for c in seeds.columns if c != "host"]
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    steps = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")))
-    start = seeds.select("host", F.lit(1 - DAMPING).alias("rank"))
-    ranks = start
-    for done in range(1, rounds + 1):
-        moved = ranks.join(steps, ranks["host"] == steps["src"]).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        ranks = moved.union(start).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if done % 4 == 0 or done == rounds:
-            ranks = stored(ranks)
-    return ranks
+    steps = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total") * DAMPING).alias("share")))
+    start = stored(seeds.select("host", *((F.col(w) * (1 - DAMPING)).alias(w) for w in walks)))
+    ranks, last, before = start, None, [0.0] * len(walks)
+    while True:
+        for _ in range(ROUNDS_STORED):
+            moved = ranks.join(steps, ranks["host"] == steps["src"]).select(
+                F.col("dst").alias("host"), *((F.col(w) * F.col("share")).alias(w) for w in walks))
+            ranks = moved.union(start).groupBy("host").agg(*(F.sum(w).alias(w) for w in walks))
+        table = scratch_table(ranks)
+        ranks = table.rows
+        if last:
+            last.remove()
+        last = table
+        now = [x or 0.0 for x in ranks.agg(*(F.sum(w) for w in walks)).first()]
+        if all(b - a <= tolerance * b for a, b in zip(before, now, strict=True)):
+            return ranks
+        before = now
 
 
 def host_verdicts(pages: DataFrame, rules: list[Rule], block_above: float = BLOCK_ABOVE) -> DataFrame:
-    """(host, trust, distrust, verdict) of every host; hosts that no rank reaches are allowed."""
+    """(host, trust, distrust, verdict) of every host; hosts without links are judged by their own pages."""
     edges = stored(host_edges(pages))
+    rule = matched_rule(rules, host_of("url"), path_of("url"))
+    blocked = F.avg(F.coalesce(rule["verdict"] == "block", F.lit(False)).cast("double"))
+    sites = pages.groupBy(host_of("url").alias("host")).agg(blocked.alias("blocked"))
     whole = matched_rule([r for r in rules if r.path == "/"], F.col("host"), F.lit("/"))
-    sites = pages.select(host_of("url").alias("host"), matched_rule(rules, host_of("url"), path_of("url")).alias("rule"))
-    sites = stored(sites.groupBy("host").agg(F.max(F.col("rule.verdict") == "block").alias("has_blocked")))
-    trusted = sites.where((whole["verdict"] == "allow") & ~F.coalesce("has_blocked", F.lit(False)))
-    trust = personalised_rank(edges, trusted.select("host")).withColumnRenamed("rank", "trust")
+    allowed = F.when(whole["verdict"] == "allow", 1 - F.col("blocked")).otherwise(0.0)
+    sites = stored(sites.withColumn("allowed", allowed).withColumn("any", F.lit(1.0)))
     backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = personalised_rank(backwards, sites.where("has_blocked").select("host")).withColumnRenamed("rank", "distrust")
-    ranked = sites.select("host").join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
-    blocked = F.col("distrust") - F.col("trust") > block_above
-    return ranked.withColumn("verdict", F.when(blocked, "block").otherwise("allow"))
+    trust = personalised_rank(edges, sites.select("host", "allowed", "any"))
+    distrust = personalised_rank(backwards, sites.select("host", "blocked", "any"))
+    ranked = (
+        sites.select("host").join(trust.select("host", (F.col("allowed") / F.col("any")).alias("trust")), "host")
+        .join(distrust.select("host", (F.col("blocked") / F.col("any")).alias("distrust")), "host")
+    )
+    outweighed = F.col("distrust") - F.col("trust") > block_above
+    return ranked.withColumn("verdict", F.when(outweighed, "block").otherwise("allow"))
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every page: the longest fitting rule's verdict, else its host's.
 
     URLs that are null or have no ``://`` have an empty host and path and are
-    judged like a host that no link reaches.
+    judged like a host that no link reaches.  Repeated rows each get a row; all of
+    them count as pages of their host.
     """
     verdicts = stored(host_verdicts(pages, rules)).select("host", F.col("verdict").alias("by_links"))
     rows = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))

@@ -183,19 +183,38 @@ def test_url_rules_and_trust(spark):
     assert url_filter.judge(pages.limit(0), rules).count() == 0
 
 
-def test_rank_equals_the_power_series(spark):
+def test_ranks_settle_at_the_exact_solution(spark):
     edges = [("a", "b", 1), ("a", "c", 3), ("b", "a", 1), ("c", "a", 1), ("c", "d", 1)]
     ranks = url_filter.personalised_rank(
-        spark.createDataFrame(edges, "src string, dst string, weight long"), spark.createDataFrame([("a",)], "host string"), rounds=6)
+        spark.createDataFrame(edges, "src string, dst string, weight long"),
+        spark.createDataFrame([("a", 1.0, 0.5), ("d", 0.0, 2.0)], "host string, one double, two double"), tolerance=1e-6)
     names = "abcd"
     step = np.zeros((4, 4))
     for a, b, w in edges:
         step[names.index(a), names.index(b)] = w / sum(x[2] for x in edges if x[0] == a)
-    start = np.array([1 - url_filter.DAMPING, 0, 0, 0])
-    rank = start
-    for _ in range(6):
-        rank = start + url_filter.DAMPING * rank @ step
-    assert {r["host"]: pytest.approx(r["rank"]) for r in ranks.collect()} == {n: r for n, r in zip(names, rank) if r}
+    found = {r["host"]: (r["one"], r["two"]) for r in ranks.collect()}
+    for walk, seeds in enumerate(([1, 0, 0, 0], [0.5, 0, 0, 2])):
+        exact = (1 - url_filter.DAMPING) * np.array(seeds) @ np.linalg.inv(np.eye(4) - url_filter.DAMPING * step)
+        assert [found[n][walk] for n in names] == pytest.approx(exact, rel=1e-4)
+
+
+def test_rank_reaches_the_end_of_a_long_chain(spark):
+    edges = spark.range(21).selectExpr("concat('h', id) AS src", "concat('h', id + 1) AS dst", "1 AS weight")
+    ranks = url_filter.personalised_rank(edges, spark.createDataFrame([("h0", 1.0)], "host string, rank double"))
+    assert {r["host"]: pytest.approx(r["rank"]) for r in ranks.collect()} == {
+        f"h{i}": (1 - url_filter.DAMPING) * url_filter.DAMPING**i for i in range(22)}
+
+
+def test_verdicts_do_not_depend_on_how_much_of_a_site_was_crawled(spark):
+    """Made-up sites: one with a tenth of its pages blocked, one with nine tenths; a third links to the bad one."""
+    rules = [url_filter.Rule("block", "test", "/bad/")]
+    url = lambda host, i, bad: f"http://{host}.test/{'bad' if i % 10 < bad else 'good'}/{i}"
+    sites = [("fine", 1, ""), ("rotten", 9, ""), ("fan", 0, "<a href='//rotten.test/'>x</a>")]
+    rows = [(n * 1000 + i, url(host, i, bad), link) for n, (host, bad, link) in enumerate(sites) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for part in (pages, pages.where("page_id % 20 < 10"), pages.where("page_id % 200 < 10"), pages.union(pages)):
+        verdicts = {r["host"]: r["verdict"] for r in url_filter.host_verdicts(part, rules).collect()}
+        assert verdicts == {"fine.test": "allow", "rotten.test": "block", "fan.test": "block"}
 
 
 # Made-up texts full of control strings of chat templates.
