@@ -32,7 +32,7 @@ LEAST_SHARE = 0.05
 _RAW = "script|style|textarea|iframe|title"
 # Other elements without text of the page; one that is never closed hides nothing.
 _UNSEEN = {"noscript", "template", "svg", "object", "select"}
-# Elements nested deeper than this count as part of the one around them.
+# Elements nested deeper than this count as part of the one around them, unless they are set apart from it.
 _DEEPEST = 100
 
 # Elements that hold no main text.
@@ -192,9 +192,12 @@ def parse(page: str | None) -> Element:
             if tag in _ARTICLE:
                 for _, outer in path:
                     outer.holds_article = True
-            if len(path) < _DEEPEST:
-                path[-1][1].inner.append(element)
-            path.append((tag, element if len(path) < _DEEPEST else path[-1][1]))
+            around = path[-1][1]
+            if len(path) < _DEEPEST or not around.apart and (element.apart or element.marked and not around.marked):
+                around.inner.append(element)
+            else:
+                element = around
+            path.append((tag, element))
     parts.append(page[last:])
     end_block()
     return root
@@ -237,7 +240,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page.
 
     Null or empty pages, and pages without main text, have the empty text.  Text
-    blocks stand in page order, one per line.
+    blocks stand in page order, one per line.  Repeated rows each get a row.
     """
     templates = stored(site_templates(pages)).withColumnRenamed("host", "_host")
     rows = pages.select("page_id", "url", "html").join(templates, host_of("url") == F.col("_host"), "left").drop("_host")

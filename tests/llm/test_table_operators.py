@@ -167,6 +167,14 @@ def test_unseen_elements_hide_only_their_own_content():
     assert text("one <title-bar>two</title-bar> <svg-icon></svg-icon>three") == "one two three"
 
 
+def test_deeply_nested_parts_stay_apart():
+    text = lambda html: list(html_text.parse("<div>" * 500 + html).blocks(set()))
+    assert text("one<nav><ul><li>no</li></ul></nav><p>two</p>") == ["one", "two"]
+    assert text("one<div class=menu><p>no</p><nav>no</nav></div><p>two</p>") == ["one", "two"]
+    assert text("<div class=sidebar><article>kept</article><nav>no</nav></div>") == ["kept"]
+    assert text("<nav>" * 3000 + "no" + "</nav>" * 3000 + "two") == ["two"]
+
+
 def test_url_rules_and_trust(spark):
     rules = [url_filter.Rule("allow", "good.test"), url_filter.Rule("block", "bad.test"), url_filter.Rule("block", "good.test", "/ads/")]
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
