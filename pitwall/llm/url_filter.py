@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -133,8 +134,10 @@ def host_verdicts(pages: DataFrame, rules: list[Rule], block_above: float = BLOC
     allowed = F.when(whole["verdict"] == "allow", 1 - F.col("blocked")).otherwise(0.0)
     sites = stored(sites.withColumn("allowed", allowed).withColumn("any", F.lit(1.0)))
     backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    trust = personalised_rank(edges, sites.select("host", "allowed", "any"))
-    distrust = personalised_rank(backwards, sites.select("host", "blocked", "any"))
+    # Rounds are many small jobs that wait more than they work, so both walks go at once.
+    walks = [(edges, sites.select("host", "allowed", "any")), (backwards, sites.select("host", "blocked", "any"))]
+    with ThreadPoolExecutor(len(walks)) as pool:
+        trust, distrust = pool.map(lambda walk: personalised_rank(*walk), walks)
     ranked = (
         sites.select("host").join(trust.select("host", (F.col("allowed") / F.col("any")).alias("trust")), "host")
         .join(distrust.select("host", (F.col("blocked") / F.col("any")).alias("distrust")), "host")
