@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -133,15 +132,17 @@ def host_verdicts(pages: DataFrame, rules: list[Rule], block_above: float = BLOC
     whole = matched_rule([r for r in rules if r.path == "/"], F.col("host"), F.lit("/"))
     allowed = F.when(whole["verdict"] == "allow", 1 - F.col("blocked")).otherwise(0.0)
     sites = stored(sites.withColumn("allowed", allowed).withColumn("any", F.lit(1.0)))
-    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    # Rounds are many small jobs that wait more than they work, so both walks go at once.
-    walks = [(edges, sites.select("host", "allowed", "any")), (backwards, sites.select("host", "blocked", "any"))]
-    with ThreadPoolExecutor(len(walks)) as pool:
-        trust, distrust = pool.map(lambda walk: personalised_rank(*walk), walks)
-    ranked = (
-        sites.select("host").join(trust.select("host", (F.col("allowed") / F.col("any")).alias("trust")), "host")
-        .join(distrust.select("host", (F.col("blocked") / F.col("any")).alias("distrust")), "host")
-    )
+    # Trust and distrust walk over copies of the hosts of their own, so that one set of rounds serves both.
+    own = lambda mark, column: F.concat(F.lit(mark), F.col(column))
+    both = edges.select(own(">", "src").alias("src"), own(">", "dst").alias("dst"), "weight").union(
+        edges.select(own("<", "dst"), own("<", "src"), "weight"))
+    seeds = sites.select(own(">", "host").alias("host"), F.col("allowed").alias("seed"), "any").union(
+        sites.select(own("<", "host"), "blocked", "any"))
+    shares = personalised_rank(both, seeds).select(
+        F.substring("host", 1, 1).alias("mark"), F.expr("substring(host, 2)").alias("host"), (F.col("seed") / F.col("any")).alias("share"))
+    shares = shares.groupBy("host").agg(
+        F.max(F.when(F.col("mark") == ">", F.col("share"))).alias("trust"), F.max(F.when(F.col("mark") == "<", F.col("share"))).alias("distrust"))
+    ranked = sites.select("host").join(shares, "host")
     outweighed = F.col("distrust") - F.col("trust") > block_above
     return ranked.withColumn("verdict", F.when(outweighed, "block").otherwise("allow"))
 
