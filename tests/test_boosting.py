@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from pitwall.operators import boosting, models
 from pitwall.operators.boosting import Boosting, BoostedTreesModel, fit
 from pitwall.plans import backtest, ranking
 from pitwall.session import store_root
@@ -71,7 +73,6 @@ def test_a_stopped_fit_goes_on_and_a_reloaded_model_scores_alike(spark, rows, mo
     whole = fit(stripes(rows, 1), Boosting(rounds=150, **settings), folder(spark))
     fit(stripes(rows, 1), Boosting(rounds=100, **settings), place)
     started = []
-    from pitwall.operators import boosting
     segment = boosting._segment
     monkeypatch.setattr(boosting, "_segment", lambda s, c, before, n: started.append(len(before.feature)) or segment(s, c, before, n))
     resumed = fit(stripes(rows, 1), Boosting(rounds=150, **settings), place)
@@ -86,6 +87,20 @@ def test_a_stopped_fit_goes_on_and_a_reloaded_model_scores_alike(spark, rows, mo
     assert min(p for p, y in zip(both[0], label) if y) > np.mean([p for p, y in zip(both[0], label) if not y])
 
 
+def test_histograms_skip_common_values_and_stay_exact():
+    random = np.random.default_rng(3)
+    codes = np.array([random.integers(0, 9, 500), random.random(500) < 0.02, np.zeros(500)], np.uint8)
+    first, node = np.array([0, 9, 11, 12]), random.integers(0, 4, 500)
+    slope, taken = boosting._rounded(random.normal(size=500)), random.random(500) < 0.5
+    cells = boosting.Cells.of(codes, first)
+    assert len(cells.row) < 500
+    found = cells.sums(node, 4, (slope,), taken)[0]
+    for n in range(4):
+        for f in range(3):
+            for b in range(first[f + 1] - first[f]):
+                assert found[n, first[f] + b] == slope[taken & (node == n) & (codes[f] == b)].sum()
+
+
 def test_race_scores_put_winners_first(spark, rows):
     model = fit(stripes(rows, 1), Boosting(rounds=60, depth=3, objective="race", least_weight=0.1), folder(spark))
     scored = model.transform(stripes(rows, 1)).select(
@@ -106,6 +121,23 @@ def test_ranking_metrics_by_hand(spark):
     assert found["ndcg_at_3"] == pytest.approx((1 + 1 / 2 + 0 + 1 / np.log2(3)) / 4)
 
 
+def test_a_large_forest_grows_in_groups_and_reloads(spark, rows, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_ROWS", 100)
+    fits = []
+    fit_once = RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, r: fits.append(self.getNumTrees()) or fit_once(self, r))
+    data = stripes(rows, 1).withColumn("label", F.col("label").cast("double"))
+    forest = models.fit_forest(RandomForestClassifier(numTrees=11, seed=1), data, 40 * RACE_SIZE)
+    assert sorted(fits) == [2, 3, 3, 3] and forest.getNumTrees == 11 == len(forest.trees)
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) == 11
+    path = folder(spark)
+    forest.write().save(path)
+    both = [[r["probability"][1] for r in m.transform(data).collect()] for m in (forest, RandomForestClassificationModel.load(path))]
+    assert both[0] == both[1]
+    label = [r["label"] for r in data.collect()]
+    assert np.mean([p for p, y in zip(both[0], label) if y]) > 0.5 > np.mean([p for p, y in zip(both[0], label) if not y])
+
+
 def seasons(spark, changed=None):
     """Invented results of four seasons; the first has no winner, and the front of the grid mostly wins."""
     random = np.random.default_rng(5)
