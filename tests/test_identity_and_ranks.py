@@ -1,6 +1,7 @@
 """Hand-worked cases for driver identity, manifests, ranks and picks; all rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.operators import laps as lp
 from pitwall.operators import results as rs
@@ -70,3 +71,8 @@ def test_ranks_picks_and_scaling(spark):
     assert [r["driver_number"] for r in picks] == [7, 3]
     scaled = {(r["model"], r["event"], r["driver_number"]): r["scaled"] for r in sc.minmax_scores(df, race=race).collect()}
     assert scaled[("m", "e", 7)] == pytest.approx(1, abs=1e-8) and scaled[("m", "e", 3)] == 0 == scaled[("m", "f", 1)]
+
+
+def test_many_laps_are_dealt_to_more_tasks(spark):
+    rows = spark.range(10).select(F.col("id").alias("series_id"), F.lit(2020).alias("year"), F.lit(1).alias("round"))
+    assert lp.deal_by_event(rows, 25 * lp.LAPS_PER_TASK + 1).rdd.getNumPartitions() == 26
