@@ -33,10 +33,9 @@ def fill_group_median(df: DataFrame, cols: list[str], group: list[str], session:
     """Fill each NULL with its group's median, else its session's (NULL keys form one group)."""
     by_group = Window.partitionBy(*session, *group)
     by_session = Window.partitionBy(*session)
-    out = df.repartition(*session)
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.median(c).over(by_group), F.median(c).over(by_session)))
-    return out
+    # All columns at once, so that each of the two windows is walked once.
+    return df.repartition(*session).withColumns({
+        c: F.coalesce(F.col(c), F.median(c).over(by_group), F.median(c).over(by_session)) for c in cols})
 
 
 def impute_lap_times(laps: DataFrame) -> DataFrame:
