@@ -131,10 +131,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).alias(name)).agg(
             F.collect_list(F.struct("id", "vector")).alias(f"{name}_rows"))
 
+    # Blocks are copied to every slice, which the planner's estimate of their size leaves out; a
+    # merge join keeps it from sending all copies through the driver.
     pairs = (
         grouped(vectors.where(is_query), blocks, "block")
         .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
-        .join(grouped(vectors, slices, "slice"), "slice")
+        .join(grouped(vectors, slices, "slice").hint("merge"), "slice")
     )
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,6 +112,13 @@ def test_top_k_equals_a_full_scan(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), F.col("id") % 20 == 0, 5).count() == 0
 
 
+def test_copies_of_queries_stay_off_the_driver(spark):
+    vectors = topk.quantised(spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "id long, vector array<double>"))
+    found = topk.top_k(vectors, F.col("id") % 20 == 0, 5)
+    assert found.count() == 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def page(body, site="a menu of many words"):
     return f"<html><head><title>t</title></head><body><div>{site}</div>{body}<p>imprint &copy; us</p></body></html>"
 
