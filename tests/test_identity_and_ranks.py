@@ -76,3 +76,10 @@ def test_ranks_picks_and_scaling(spark):
 def test_many_laps_are_dealt_to_more_tasks(spark):
     rows = spark.range(10).select(F.col("id").alias("series_id"), F.lit(2020).alias("year"), F.lit(1).alias("round"))
     assert lp.deal_by_event(rows, 25 * lp.LAPS_PER_TASK + 1).rdd.getNumPartitions() == 26
+
+
+def test_partitions_of_many_laps_are_not_merged(spark):
+    rows = spark.range(10).select(F.col("id").alias("series_id"), F.lit(2020).alias("year"), F.lit(1).alias("round"))
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lp.deal_by_event(rows, lp.LAPS_PER_TASK + 1).rdd.getNumPartitions() == default
+    assert lp.deal_by_event(rows, lp.LAPS_PER_TASK).rdd.getNumPartitions() < default
