@@ -101,6 +101,21 @@ def test_histograms_skip_common_values_and_stay_exact():
                 assert found[n, first[f] + b] == slope[taken & (node == n) & (codes[f] == b)].sum()
 
 
+def test_varied_features_are_summed_without_a_list_of_their_values():
+    random = np.random.default_rng(5)
+    codes = np.array([random.integers(0, 40, 500), random.random(500) < 0.05, random.integers(0, 3, 500)], np.uint8)
+    first = np.array([0, 40, 42, 45])
+    cells = boosting.Cells.of(codes, first)
+    assert len(cells.row) == codes[1].sum()
+    node, taken = random.integers(0, 4, 500), random.random(500) < 0.6
+    values = tuple(random.integers(-50, 50, 500).astype(float) for _ in range(2))
+    expected = np.zeros((2, 4, 45))
+    for f, own in enumerate(codes):
+        for total, v in zip(expected, values, strict=True):
+            np.add.at(total, (node[taken], first[f] + own[taken].astype(int)), v[taken])
+    assert (cells.sums(node, 4, values, taken) == expected).all()
+
+
 def test_race_scores_put_winners_first(spark, rows):
     model = fit(stripes(rows, 1), Boosting(rounds=60, depth=3, objective="race", least_weight=0.1), folder(spark))
     scored = model.transform(stripes(rows, 1)).select(
