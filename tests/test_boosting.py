@@ -116,6 +116,23 @@ def test_varied_features_are_summed_without_a_list_of_their_values():
     assert (cells.sums(node, 4, values, taken) == expected).all()
 
 
+def test_features_summed_in_pairs_keep_their_own_sums():
+    random = np.random.default_rng(6)
+    widths = [9, 5, 7]
+    codes = np.array([random.integers(0, w, 900) for w in widths], np.uint8)
+    first = np.append(0, np.cumsum(widths))
+    cells = boosting.Cells.of(codes, first)
+    assert len(cells.varied) == 3
+    node, taken = random.integers(0, 2, 900), random.random(900) < 0.9
+    values = tuple(random.integers(-50, 50, 900).astype(float) for _ in range(2))
+    found = cells.sums(node, 2, values, taken)
+    for f, own in enumerate(codes):
+        for n in range(2):
+            for b in range(widths[f]):
+                rows = taken & (node == n) & (own == b)
+                assert found[:, n, first[f] + b].tolist() == [v[rows].sum() for v in values]
+
+
 def test_race_scores_put_winners_first(spark, rows):
     model = fit(stripes(rows, 1), Boosting(rounds=60, depth=3, objective="race", least_weight=0.1), folder(spark))
     scored = model.transform(stripes(rows, 1)).select(
