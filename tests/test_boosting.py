@@ -133,6 +133,10 @@ def test_features_summed_in_pairs_keep_their_own_sums():
                 assert found[:, n, first[f] + b].tolist() == [v[rows].sum() for v in values]
 
 
+def test_forests_keep_the_place_of_each_row_in_their_trees(spark):
+    assert models.build_estimator("random_forest", "random_forest", {}, "w", 1.0).getCacheNodeIds()
+
+
 def test_race_scores_put_winners_first(spark, rows):
     model = fit(stripes(rows, 1), Boosting(rounds=60, depth=3, objective="race", least_weight=0.1), folder(spark))
     scored = model.transform(stripes(rows, 1)).select(
