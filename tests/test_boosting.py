@@ -201,3 +201,17 @@ def test_backtest_uses_earlier_seasons_only(spark):
     rows = [backtest.before_the_start(seasons(spark, c)) for c in (None, 2021)]
     scores = [spark.read.parquet(backtest.score_season(r, 2020, folder(spark))).orderBy("event_code", "driver_number").collect() for r in rows]
     assert scores[0] == scores[1]
+
+
+def test_only_nodes_with_the_weight_for_two_leaves_are_summed(monkeypatch):
+    random = np.random.default_rng(7)
+    codes = random.integers(0, 8, (3, 400)).astype(np.uint8)
+    first, sizes, whole = np.array([0, 8, 16, 24]), [], boosting.Cells.sums
+    monkeypatch.setattr(boosting.Cells, "sums", lambda self, node, size, *rest: sizes.append(size) or whole(self, node, size, *rest))
+    # One row in ten has any weight, and a leaf needs that of eight.
+    curve = (np.arange(400) % 10 == 0).astype(float)
+    feature, split = boosting._grown(codes, boosting.Cells.of(codes, first), curve * random.normal(size=400), curve, np.arange(3), 5, 8.0)
+    leaf = boosting._leaves(codes, feature, split, 5)
+    found = np.bincount(leaf, curve, 32)
+    assert 1 < np.count_nonzero(found) and found[found > 0].min() >= 8
+    assert max(sizes) <= 2
