@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from pitwall.operators import laps as lp
 from pitwall.operators import results as rs
 from pitwall.operators import scores as sc
+from pitwall.plans import features
 from pitwall.sources import manifest as mf
+from pitwall.sources.schemas import TABLES
 
 SESSION = "series_id long, year int, round int, session string"
 
@@ -83,3 +85,15 @@ def test_partitions_of_many_laps_are_not_merged(spark):
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert lp.deal_by_event(rows, lp.LAPS_PER_TASK + 1).rdd.getNumPartitions() == default
     assert lp.deal_by_event(rows, lp.LAPS_PER_TASK).rdd.getNumPartitions() < default
+
+
+def test_feature_table_of_many_entrants_keeps_its_partitions(spark, monkeypatch):
+    def table(name, rows):
+        fields = TABLES[name].fields
+        return spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in rows], TABLES[name])
+
+    results = [{"series_id": 1, "year": 2024, "round": n, "session": "R", "DriverNumber": "7", "Abbreviation": "AAA"} for n in range(60)]
+    monkeypatch.setattr(features, "ENTRANTS_PER_TASK", 2)
+    built = features.build_feature_table(table("lap_times", []), table("session_results", results), table("weather_samples", []))
+    assert built.count() == 60
+    assert built.rdd.getNumPartitions() == 30
